@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dimensions, facts, kpis, summaries
+from tillroll.operators import approx, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
+from tillroll.operators import customers as customers_ops
+from tillroll.operators import payments as payments_ops
 from tillroll.sources.tables import RawTables
 from tillroll.star import StarSchema
 
@@ -123,3 +125,166 @@ def aov(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return kpis.monthly_active_customers(_star(spark, root).fact_orders)
+
+
+# Customer analytics ---------------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return customers_ops.customer_rfm(RawTables(spark, root).orders)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers_ops.cohort_retention(RawTables(spark, root).orders)
+
+
+def new_customers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return customers_ops.new_customers_per_month(s.dim_customers, s.raw.orders)
+
+
+def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
+    return customers_ops.days_between_orders(RawTables(spark, root).orders)
+
+
+def channel_mix_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return customers_ops.channel_mix_by_customer_type(s.raw.orders, s.dim_customers)
+
+
+# Sales views --------------------------------------------------------------------------
+
+def weekend_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.weekend_revenue_share(s.fact_orders, s.dim_date)
+
+
+def product_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.product_margin_by_category(s.fact_order_items, s.dim_products)
+
+
+def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.category_monthly_revenue(s.fact_order_items, s.dim_products)
+
+
+def cumulative_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.cumulative_monthly_revenue(_star(spark, root).fact_orders)
+
+
+def revenue_rollup_region_channel(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.revenue_rollup_region_channel(s.fact_orders, s.dim_stores)
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.top_products_per_category(s.fact_order_items, s.dim_products)
+
+
+# Payments ---------------------------------------------------------------------------
+
+def payment_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return payments_ops.payment_failure_reasons(RawTables(spark, root).payments)
+
+
+def payment_retry_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return payments_ops.payment_retry_attempts(RawTables(spark, root).payments)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return payments_ops.payment_reconciliation(raw.orders, raw.payments)
+
+
+# Data quality -----------------------------------------------------------------------
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_null_profile(quality.raw_tables_map(RawTables(spark, root)))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_report(quality.raw_tables_map(RawTables(spark, root)))
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_reference_report(quality.raw_tables_map(RawTables(spark, root)))
+
+
+def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.quarantine_invalid_orders(raw.orders, raw.customers, raw.stores).select(
+        "order_id", "reasons", "is_valid"
+    )
+
+
+def flag_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.flag_value_audit(raw.customers, raw.products)
+
+
+def text_hygiene_report(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.text_hygiene_report({t: raw[t] for t in quality.HYGIENE_TABLES})
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.order_total_reconciliation(raw.orders, raw.order_items)
+
+
+# Inventory ----------------------------------------------------------------------------
+
+def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return inventory.low_stock_alerts(inventory.latest_snapshots(s.raw.inventory), s.dim_products)
+
+
+def inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return inventory.inventory_value_by_location(inventory.latest_snapshots(s.raw.inventory), s.dim_products)
+
+
+# Clickstream ---------------------------------------------------------------------------
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.session_summary(RawTables(spark, root).clickstream)
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.conversion_funnel(RawTables(spark, root).clickstream)
+
+
+def referrer_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.referrer_conversion(RawTables(spark, root).clickstream)
+
+
+def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return clickstream.product_view_to_purchase(s.raw.clickstream, s.fact_order_items)
+
+
+def daily_traffic_by_device(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.daily_traffic_by_device(_star(spark, root).fact_clickstream)
+
+
+def sessionize_by_inactivity(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.sessionize_by_inactivity(RawTables(spark, root).clickstream)
+
+
+# Approximate aggregates --------------------------------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(RawTables(spark, root).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(RawTables(spark, root).orders)
+
+
+def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_viewed_products(RawTables(spark, root).clickstream)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_visitors(RawTables(spark, root).clickstream)

@@ -6,7 +6,23 @@ order of the fields in each file.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {
+    "STRING": StringType(),
+    "DATE": DateType(),
+    "TIMESTAMP": TimestampType(),
+    "DOUBLE": DoubleType(),
+    "INT": IntegerType(),
+}
 
 # The eight raw tables, each with its declared column list in file order.
 RAW_SCHEMAS_DDL = {
@@ -40,5 +56,9 @@ RAW_TABLE_NAMES = {
 
 
 def raw_schema(name: str) -> StructType:
-    """The declared schema of one raw table as a StructType."""
-    return StructType.fromDDL(RAW_SCHEMAS_DDL[name])
+    """The declared schema of one raw table as a StructType (all fields nullable)."""
+    fields = []
+    for item in RAW_SCHEMAS_DDL[name].split(","):
+        column, type_name = item.split()
+        fields.append(StructField(column, _TYPES[type_name], True))
+    return StructType(fields)
