@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import approx, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
+from tillroll.plans import incremental, jobs
+from tillroll.session import run_dir
+from tillroll.sources.catalog import create_database, scan_tables, write_managed_table
+from tillroll.sources.parquet import read_parquet, write_parquet
+from tillroll.sources.schemas import RAW_TABLE_NAMES, RAW_TABLES
 from tillroll.sources.tables import RawTables
 from tillroll.star import StarSchema
 
@@ -288,3 +293,73 @@ def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_visitors(RawTables(spark, root).clickstream)
+
+
+# Sources, sinks and layer jobs ----------------------------------------------------------
+
+def _fresh_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """A new database under a fresh run folder; returns (database, run folder)."""
+    folder = run_dir(spark, purpose)
+    database = "tillroll_" + folder.rsplit("/", 1)[-1][:16]
+    create_database(spark, database, f"{folder}/warehouse")
+    return database, folder
+
+
+def register_raw_views(spark: SparkSession, root: str) -> str:
+    """Register the raw tables under their raw names (raw_orders, ...) as global
+    temporary views over `root`; returns the database name to read them from."""
+    raw = RawTables(spark, root)
+    for t in RAW_TABLES:
+        raw[t].createOrReplaceGlobalTempView(RAW_TABLE_NAMES[t])
+    return spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+
+
+def catalog_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    database = register_raw_views(spark, root)
+    return scan_tables(spark, [RAW_TABLE_NAMES[t] for t in RAW_TABLES], database)
+
+
+def managed_table_sink(spark: SparkSession, root: str) -> DataFrame:
+    database, _ = _fresh_database(spark, "managed_table_sink")
+    write_managed_table(_star(spark, root).fact_orders, "fact_orders", database)
+    return spark.table(f"{database}.fact_orders")
+
+
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_dir(spark, 'parquet_sink')}/dim_customers"
+    write_parquet(_star(spark, root).dim_customers, path)
+    return read_parquet(spark, path)
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    return read_parquet(spark, f"{root.rstrip('/')}/clickstream.parquet")
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    raw_database = register_raw_views(spark, root)
+    database, folder = _fresh_database(spark, "build_star_schema")
+    return jobs.build_star_schema(spark, raw_database, database, f"{folder}/cleaned")
+
+
+def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
+    raw_database = register_raw_views(spark, root)
+    database, folder = _fresh_database(spark, "publish_kpis")
+    jobs.build_star_schema(spark, raw_database, database, f"{folder}/cleaned").collect()
+    return jobs.publish_kpis(spark, database, f"{folder}/analytics_output")
+
+
+def summary_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.report_lines(_star(spark, root).tables())
+
+
+def inventory_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    database, _ = _fresh_database(spark, "inventory_latest_snapshot")
+    return incremental.upsert_inventory(spark, "current_stock", RawTables(spark, root).inventory, database)
+
+
+def fact_orders_month_reload(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_dir(spark, 'fact_orders_month_reload')}/fact_orders"
+    fact = _star(spark, root).fact_orders
+    incremental.load_order_months(fact, path)
+    incremental.load_order_months(fact, path)
+    return incremental.read_order_months(spark, path, fact.schema)

@@ -23,16 +23,25 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessor for the eight raw tables under one folder."""
+    """Lazy accessor for the eight raw tables, from a folder of Parquet tables or a catalog."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, loader=None):
         self.spark = spark
         self.root = root
+        self._loader = loader or (lambda name: read_raw(spark, root, name))
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "RawTables":
+        """Raw tables registered in a catalog under their raw names (raw_orders, raw_payments, ...)."""
+        from tillroll.sources.catalog import qualified
+        from tillroll.sources.schemas import RAW_TABLE_NAMES
+
+        return cls(spark, loader=lambda name: conform(spark.table(qualified(database, RAW_TABLE_NAMES[name])), name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.root, name)
+            self._cache[name] = self._loader(name)
         return self._cache[name]
 
     @property
