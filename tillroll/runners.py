@@ -18,6 +18,8 @@ from tillroll.sources.parquet import read_parquet, write_parquet
 from tillroll.sources.schemas import RAW_TABLE_NAMES, RAW_TABLES
 from tillroll.sources.tables import RawTables
 from tillroll.star import StarSchema
+from tillroll.streaming import views
+from tillroll.streaming.source import stream_raw
 
 
 def _star(spark: SparkSession, root: str) -> StarSchema:
@@ -363,3 +365,51 @@ def fact_orders_month_reload(spark: SparkSession, root: str) -> DataFrame:
     incremental.load_order_months(fact, path)
     incremental.load_order_months(fact, path)
     return incremental.read_order_months(spark, path, fact.schema)
+
+
+# Streaming views --------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> views.StreamPaths:
+    folder = run_dir(spark, purpose)
+    return views.StreamPaths(checkpoint=f"{folder}/checkpoint", output=f"{folder}/output")
+
+
+def _table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    base = root.rstrip("/")
+    return stream_raw(spark, f"{base}/{table}.parque[t]", table, base_path=base)
+
+
+def streaming_clickstream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_clickstream_ingest")
+    views.ingest_clickstream(_table_stream(spark, root, "clickstream"), paths)
+    return views.ingested_events(spark, paths)
+
+
+def streaming_event_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_event_counts_windowed")
+    views.update_event_counts(_table_stream(spark, root, "clickstream"), paths)
+    return views.event_counts(spark, paths)
+
+
+def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_session_windows")
+    views.update_session_windows(_table_stream(spark, root, "clickstream"), paths)
+    return views.session_windows(spark, paths)
+
+
+def streaming_daily_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_daily_order_revenue")
+    views.update_daily_order_revenue(_table_stream(spark, root, "retail_orders"), paths)
+    return views.daily_order_revenue(spark, paths)
+
+
+def streaming_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_monthly_active_customers")
+    views.update_monthly_active_customers(_table_stream(spark, root, "retail_orders"), paths)
+    return views.monthly_active_customers(spark, paths)
+
+
+def streaming_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    paths = _stream_paths(spark, "streaming_payment_status")
+    views.update_payment_status(_table_stream(spark, root, "payments"), paths)
+    return views.payment_status(spark, paths)

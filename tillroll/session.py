@@ -53,3 +53,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job under the shared working folder."""
     return f"{shared_dir(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as `--py-files` would.
+
+    Needed only by operators that run library Python functions on executors
+    (pandas state functions).  The package is zipped once per application
+    into the shared working folder and added with addPyFile.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "tillroll"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
