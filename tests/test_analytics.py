@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck_for
 from tillroll import runners
-from tillroll.operators import clickstream, customers, inventory, payments, quality, sales
+from tillroll.operators import baskets, clickstream, customers, inventory, payments, quality, sales
 
 CASES = [
     ("customer_rfm", customers.CUSTOMER_RFM_SQL),
@@ -40,6 +40,8 @@ CASES = [
     ("product_view_to_purchase", clickstream.PRODUCT_VIEW_TO_PURCHASE_SQL),
     ("daily_traffic_by_device", clickstream.DAILY_TRAFFIC_BY_DEVICE_SQL),
     ("sessionize_by_inactivity", clickstream.SESSIONIZE_BY_INACTIVITY_SQL),
+    ("frequently_bought_together", baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL),
+    ("inventory_latest_snapshot", inventory.INVENTORY_LATEST_SNAPSHOT_SQL),
 ]
 
 

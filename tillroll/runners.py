@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
+from tillroll.operators import approx, baskets, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
+from tillroll.models import forecast, payment_failure, recommend, segments
 from tillroll.plans import incremental, jobs
 from tillroll.session import run_dir
 from tillroll.sources.catalog import create_database, scan_tables, write_managed_table
@@ -413,3 +414,28 @@ def streaming_payment_status(spark: SparkSession, root: str) -> DataFrame:
     paths = _stream_paths(spark, "streaming_payment_status")
     views.update_payment_status(_table_stream(spark, root, "payments"), paths)
     return views.payment_status(spark, paths)
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequently_bought_together(RawTables(spark, root).order_items)
+
+
+# Models -----------------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments_kmeans(RawTables(spark, root).orders)
+
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return payment_failure.payment_failure_model(raw.payments, raw.orders)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return recommend.product_recommendations(s.raw.clickstream, s.fact_order_items)
+
+
+def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return forecast.monthly_demand_forecast(raw.order_items, raw.orders)
