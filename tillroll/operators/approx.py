@@ -1,74 +1,42 @@
 """Approximate aggregates for dashboards over very large volumes.
 
-Distinct counts use HyperLogLog++ sketches (approx_count_distinct) whose
-relative standard deviation is set well inside the allowed error.  A sketch
-cannot promise a small relative error on small groups (one register
-collision among 40 values is already 2.5%), so groups whose estimate is
-under a threshold are recounted exactly; that pass handles at most the
-threshold in distinct values per group.  Quantiles use Spark's mergeable
-percentile sketch.  Each sketch is built per task and merged, so no value
-set is ever gathered in one place.
+Distinct counts use HyperLogLog sketches (Spark's DataSketches-based
+hll_sketch_agg).  A sketch keeps a sparse list of hashed values while a
+group is small, so small groups, where a few values would already be a
+large relative error, are counted almost exactly, and it switches to a
+fixed-size register array as the group grows; its relative standard error
+is then about 1.04 / sqrt(2^lg_k).  Each task builds one sketch per group
+and only sketches are shuffled and merged, so no value set is ever gathered
+in one place.  Quantiles use Spark's mergeable percentile sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
 from tillroll.operators.customers import orders_once
 
-# Relative standard deviations: a quarter of the allowed relative error,
-# so every group of a report is within bounds with very high probability.
-MONTHLY_CUSTOMERS_RSD = 0.0125
-DAILY_VISITORS_RSD = 0.005
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 10000
+# Sketch sizes (log2 of the register count).  Standard errors of 0.8% and
+# 0.4% keep every group well inside the 5% and 2% allowed errors.
+MONTHLY_CUSTOMERS_LG_K = 14
+DAILY_VISITORS_LG_K = 16
 # Percentile sketch accuracy: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 TOP_VIEWED = 20
 
 
-def _null_safe(keys, left: DataFrame, right: DataFrame):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def distinct_estimate(col: str, lg_k: int) -> Column:
+    """Estimated number of distinct non-NULL values of `col` in each group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def estimate_distinct(
-    df: DataFrame, keys: list[str], value: str, rsd: float, name: str, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per group of `keys` (NULL keys are groups), an estimate of distinct non-NULL `value`s.
-
-    The sketch estimate is kept for large groups; groups estimated under
-    `exact_below` get their exact count.
-    """
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = sketch.where(F.col("_est") < exact_below).select(*keys)
-    pairs = df.select(*keys, value).where(F.col(value).isNotNull())
-    exact = (
-        pairs.join(small, _null_safe(keys, pairs, small), "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(exact, _null_safe(keys, sketch, exact), "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name),
-    )
-
-
-def approx_monthly_active_customers(orders: DataFrame, rsd: float = MONTHLY_CUSTOMERS_RSD) -> DataFrame:
+def approx_monthly_active_customers(orders: DataFrame, lg_k: int = MONTHLY_CUSTOMERS_LG_K) -> DataFrame:
     """Estimated distinct ordering customers per (order_year, order_month)."""
-    months = orders.select(
-        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"), "customer_id"
-    )
-    return estimate_distinct(
-        months, ["order_year", "order_month"], "customer_id", rsd, "approx_active_customers"
-    )
+    return orders.groupBy(
+        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")
+    ).agg(distinct_estimate("customer_id", lg_k).alias("approx_active_customers"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -101,21 +69,14 @@ def approx_top_viewed_products(clickstream: DataFrame, n: int = TOP_VIEWED) -> D
     )
 
 
-def approx_daily_visitors(clickstream: DataFrame, rsd: float = DAILY_VISITORS_RSD) -> DataFrame:
+def approx_daily_visitors(clickstream: DataFrame, lg_k: int = DAILY_VISITORS_LG_K) -> DataFrame:
     """Estimated distinct known visitors and sessions per UTC day, with the exact event count."""
-    days = clickstream.where(F.col("event_timestamp").isNotNull()).select(
-        utc_date("event_timestamp").alias("event_date"), "customer_id", "session_id"
-    )
-    events = days.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
-    customers = estimate_distinct(days, ["event_date"], "customer_id", rsd, "approx_customers")
-    sessions = estimate_distinct(days, ["event_date"], "session_id", rsd, "approx_sessions")
     return (
-        events.join(customers, "event_date", "left")
-        .join(sessions, "event_date", "left")
-        .select(
-            "event_date",
-            F.coalesce("approx_customers", F.lit(0.0)).alias("approx_customers"),
-            F.coalesce("approx_sessions", F.lit(0.0)).alias("approx_sessions"),
-            "events",
+        clickstream.where(F.col("event_timestamp").isNotNull())
+        .groupBy(utc_date("event_timestamp").alias("event_date"))
+        .agg(
+            distinct_estimate("customer_id", lg_k).alias("approx_customers"),
+            distinct_estimate("session_id", lg_k).alias("approx_sessions"),
+            F.count(F.lit(1)).alias("events"),
         )
     )
