@@ -42,6 +42,8 @@ CASES = [
     ("sessionize_by_inactivity", clickstream.SESSIONIZE_BY_INACTIVITY_SQL),
     ("frequently_bought_together", baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     ("inventory_latest_snapshot", inventory.INVENTORY_LATEST_SNAPSHOT_SQL),
+    ("discount_depth_by_category", sales.DISCOUNT_DEPTH_BY_CATEGORY_SQL),
+    ("return_rate_by_category", sales.RETURN_RATE_BY_CATEGORY_SQL),
 ]
 
 

@@ -252,3 +252,83 @@ SELECT category, CAST(rnk AS INTEGER) AS rank, product_id, orders, revenue FROM
   FROM per_product a LEFT JOIN dim_products p ON a.product_id = p.product_id) r
 WHERE rnk <= 5
 """)
+
+
+def discount_depth_by_category(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """How deep discounts go per product category and month.
+
+    Per (category, year, month): lines, discounted_lines (discount_amount
+    above 0), the share of lines discounted, the sum of discounts, the
+    average discount_rate over lines that have one, and discount as a share
+    of gross line value (sum of discount over sum of quantity x unit price,
+    over lines where all three are known).
+    """
+    categories = dim_products.select("product_id", "category")
+    known = F.col("discount_amount").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    lines = fact_order_items.drop("category").join(categories, "product_id", "left")
+    per = lines.groupBy("category", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("discount_amount") > 0).alias("discounted_lines"),
+        F.sum("discount_amount").alias("discount_total"),
+        F.avg("discount_rate").alias("avg_discount_rate"),
+        F.sum(F.when(known, F.col("discount_amount"))).alias("_disc"),
+        F.sum(F.when(known, F.col("quantity") * F.col("unit_price"))).alias("_gross"),
+    )
+    return per.select(
+        "category", "year", "month", "lines", "discounted_lines",
+        (F.col("discounted_lines") / F.col("lines")).alias("discounted_share"),
+        "discount_total", "avg_discount_rate",
+        F.try_divide(F.col("_disc"), F.col("_gross")).alias("discount_of_gross"),
+    )
+
+
+def return_rate_by_category(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Share of sold lines and line revenue whose order was returned or cancelled, per category.
+
+    Statuses are compared trimmed and lower-cased; lines whose order is
+    unknown count as sold with no status.
+    """
+    categories = dim_products.select("product_id", "category")
+    status = F.lower(F.trim(F.col("order_status"), F.lit(" ")))
+    lines = fact_order_items.drop("category").join(categories, "product_id", "left")
+    per = lines.groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(status == "returned").alias("returned_lines"),
+        F.count_if(status == "cancelled").alias("cancelled_lines"),
+        F.sum("line_total").alias("revenue"),
+        F.sum(F.when(status == "returned", F.col("line_total"))).alias("returned_revenue"),
+    )
+    return per.select(
+        "category", "lines", "returned_lines", "cancelled_lines",
+        (F.col("returned_lines") / F.col("lines")).alias("return_rate"),
+        (F.col("cancelled_lines") / F.col("lines")).alias("cancel_rate"),
+        "revenue", "returned_revenue",
+        F.try_divide(F.col("returned_revenue"), F.col("revenue")).alias("returned_revenue_share"),
+    )
+
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = _star_sql("""
+SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS INTEGER) AS month,
+       count(*) AS lines, count(*) FILTER (WHERE f.discount_amount > 0) AS discounted_lines,
+       count(*) FILTER (WHERE f.discount_amount > 0) / count(*) AS discounted_share,
+       sum(f.discount_amount) AS discount_total, avg(f.discount_rate) AS avg_discount_rate,
+       sum(f.discount_amount) FILTER (WHERE f.discount_amount IS NOT NULL AND f.quantity IS NOT NULL AND f.unit_price IS NOT NULL)
+         / NULLIF(sum(f.quantity * f.unit_price) FILTER (WHERE f.discount_amount IS NOT NULL AND f.quantity IS NOT NULL
+                                                       AND f.unit_price IS NOT NULL), 0) AS discount_of_gross
+FROM fact_order_items f LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3
+""")
+
+RETURN_RATE_BY_CATEGORY_SQL = _star_sql("""
+SELECT p.category, count(*) AS lines,
+       count(*) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'returned') AS returned_lines,
+       count(*) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'cancelled') AS cancelled_lines,
+       count(*) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'returned') / count(*) AS return_rate,
+       count(*) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'cancelled') / count(*) AS cancel_rate,
+       sum(f.line_total) AS revenue,
+       sum(f.line_total) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'returned') AS returned_revenue,
+       sum(f.line_total) FILTER (WHERE lower(trim(f.order_status, ' ')) = 'returned') / NULLIF(sum(f.line_total), 0)
+         AS returned_revenue_share
+FROM fact_order_items f LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY 1
+""")

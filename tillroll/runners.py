@@ -439,3 +439,13 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return forecast.monthly_demand_forecast(raw.order_items, raw.orders)
+
+
+def discount_depth_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.discount_depth_by_category(s.fact_order_items, s.dim_products)
+
+
+def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sales.return_rate_by_category(s.fact_order_items, s.dim_products)
