@@ -49,7 +49,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_oracle(spark, scale, name, sql):
+def test_matches_sql(spark, scale, name, sql):
     root = data_root(scale)
     got = getattr(runners, name)(spark, root).collect()
     assert_same_rows(got, duck_for(root).execute(sql).fetchall())

@@ -99,7 +99,7 @@ def dim_date(orders: DataFrame, clickstream: DataFrame, payments: DataFrame) ->
     return calendar_attributes(dates)
 
 
-def _oracle_dedup(table: str, key: str, select_list: str, rest: list[str]) -> str:
+def _dedup_sql(table: str, key: str, select_list: str, rest: list[str]) -> str:
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in rest)
     cols = ", ".join([key, *rest])
     return (
@@ -109,7 +109,7 @@ def _oracle_dedup(table: str, key: str, select_list: str, rest: list[str]) -> st
 
 
 # DuckDB statements over the raw tables giving each dimension.
-DIM_CUSTOMERS_SQL = _oracle_dedup(
+DIM_CUSTOMERS_SQL = _dedup_sql(
     "customers",
     "customer_id",
     "customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name, "
@@ -120,7 +120,7 @@ DIM_CUSTOMERS_SQL = _oracle_dedup(
     DIM_CUSTOMERS_COLUMNS[1:],
 )
 
-DIM_PRODUCTS_SQL = _oracle_dedup(
+DIM_PRODUCTS_SQL = _dedup_sql(
     "products",
     "product_id",
     "product_id, trim(product_name, ' ') AS product_name, trim(category, ' ') AS category, "
@@ -129,7 +129,7 @@ DIM_PRODUCTS_SQL = _oracle_dedup(
     DIM_PRODUCTS_COLUMNS[1:],
 )
 
-DIM_STORES_SQL = _oracle_dedup(
+DIM_STORES_SQL = _dedup_sql(
     "stores",
     "store_id",
     "store_id, trim(store_name, ' ') AS store_name, trim(city, ' ') AS city, "
