@@ -71,3 +71,35 @@ def test_sequences_survive_a_hot_customer(spark):
     assert [r.order_id for r in got] == [r[0] for r in expected]
     assert [r.order_seq for r in got] == list(range(1, len(expected) + 1))
     assert [r.previous_order_id for r in got] == [None] + [r[0] for r in expected[:-1]]
+
+
+def test_sessions_cross_midnight_for_a_hot_customer(spark):
+    """Made-up events: one customer active across several days, sessions spanning midnight,
+    equal timestamps, repeated event ids and events of other customers."""
+    import datetime as dt
+
+    base = dt.datetime(2024, 3, 1, 22, 0)
+    steps = [0, 20, 40, 55, 70, 100, 130, 200, 229, 231, 290, 290, 1500, 1520, 2900, 2930, 2959, 3000]
+    rows = [(f"E-{i:03d}", "C-HOT", f"S-{i % 3}", "view", base + dt.timedelta(minutes=m)) for i, m in enumerate(steps)]
+    rows += [("E-000", "C-HOT", "S-0", "view", base)]  # a redelivered copy
+    rows += [(f"F-{i}", f"C-{i}", "S-x", "view", base + dt.timedelta(minutes=45 * i)) for i in range(5)]
+    rows += [("G-1", None, "S-y", "view", base), ("G-2", "C-1", "S-y", "view", None)]
+    df = spark.createDataFrame(
+        [(e, c, s, t, None, ts, None, None, "/", None) for e, c, s, t, ts in rows],
+        "event_id string, customer_id string, session_id string, event_type string, product_id string, "
+        "event_timestamp timestamp, device_type string, location_city string, page_url string, referrer_source string",
+    )
+    got = {r.event_id: (r.session_seq, r.session_start) for r in clickstream.sessionize_by_inactivity(df).collect()}
+    expected = {}
+    by_customer = {}
+    for e, c, _, _, ts in dict.fromkeys(rows):
+        if c is not None and ts is not None and e not in {x[0] for x in by_customer.get(c, [])}:
+            by_customer.setdefault(c, []).append((e, ts))
+    for c, events in by_customer.items():
+        seq, start, prev = 0, None, None
+        for e, ts in sorted(events, key=lambda x: (x[1], x[0])):
+            if prev is None or (ts - prev).total_seconds() > 1800:
+                seq, start = seq + 1, ts
+            expected[e] = (seq, start)
+            prev = ts
+    assert got == expected

@@ -1,4 +1,4 @@
-"""Per-key sequences (position, previous row, running totals) that stay
+"""Per-key sequences (position and previous row) that stay
 distributed when one key holds a large share of the rows.
 
 A plain window partitioned by the key sends every row of a key to one task.
@@ -7,52 +7,56 @@ row-level windows run per (key, bucket), and a small window over one summary
 row per (key, bucket) carries positions and values across bucket edges.  The
 bucket must grow with the ordering, so that ordering by (bucket, order)
 equals ordering by order; a key then costs at most one task per bucket.
+
+The bucket is a column of the input.  Rows are exchanged once by
+(key, bucket); the per-bucket summaries are built from those already
+partitioned rows, and the join back to them keeps that partitioning, and
+the rows themselves are exchanged only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_window(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("_bucket")
+def _bucket_window(key: str, bucket: str) -> Window:
+    return Window.partitionBy(key).orderBy(bucket)
 
 
 def with_previous(
     df: DataFrame,
     key: str,
-    bucket: Column,
+    bucket: str,
     order: Sequence[str],
     carry: Sequence[str],
     seq_name: str = "seq",
 ) -> DataFrame:
     """Add `seq_name` (1-based position of the row within its key by `order`)
     and `prev_<c>` for each column in `carry` (its value on the previous row
-    of the key, NULL on the first row)."""
-    data = df.withColumn("_bucket", bucket)
-    local_w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    local = data.withColumn("_local_seq", F.row_number().over(local_w))
+    of the key, NULL on the first row).  `bucket` names a column of `df`."""
+    local_w = Window.partitionBy(key, bucket).orderBy(*order)
+    local = df.withColumn("_local_seq", F.row_number().over(local_w))
     for c in carry:
         local = local.withColumn(f"_local_prev_{c}", F.lag(c).over(local_w))
 
     last_fields = list(dict.fromkeys([*order, *carry]))
-    per_bucket = data.groupBy(key, "_bucket").agg(
+    per_bucket = local.groupBy(key, bucket).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*[F.col(c) for c in last_fields])).alias("_last"),
     )
-    bw = _bucket_window(key)
+    bw = _bucket_window(key, bucket)
     edges = per_bucket.select(
         key,
-        "_bucket",
+        bucket,
         F.coalesce(
             F.sum("_n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         F.lag("_last").over(bw).alias("_prev_last"),
     )
-    out = local.join(edges, [key, "_bucket"]).withColumn(
+    out = local.join(edges, [key, bucket]).withColumn(
         seq_name, (F.col("_offset") + F.col("_local_seq")).cast("int")
     )
     for c in carry:
@@ -62,51 +66,5 @@ def with_previous(
                 F.col(f"_local_prev_{c}")
             ),
         )
-    helpers = ["_bucket", "_local_seq", "_offset", "_prev_last", *[f"_local_prev_{c}" for c in carry]]
-    return out.drop(*helpers)
-
-
-def with_running(
-    df: DataFrame,
-    key: str,
-    bucket: Column,
-    order: Sequence[str],
-    sums: Mapping[str, str] = {},
-    maxes: Mapping[str, str] = {},
-) -> DataFrame:
-    """Add running (inclusive) sums and maxima over each key's rows in `order`.
-
-    `sums` and `maxes` map an output name to the column accumulated.
-    """
-    data = df.withColumn("_bucket", bucket)
-    local_w = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = data
-    for name, c in sums.items():
-        local = local.withColumn(f"_local_{name}", F.sum(c).over(local_w))
-    for name, c in maxes.items():
-        local = local.withColumn(f"_local_{name}", F.max(c).over(local_w))
-
-    per_bucket = data.groupBy(key, "_bucket").agg(
-        *[F.sum(c).alias(f"_b_{name}") for name, c in sums.items()],
-        *[F.max(c).alias(f"_b_{name}") for name, c in maxes.items()],
-    )
-    before = _bucket_window(key).rowsBetween(Window.unboundedPreceding, -1)
-    edges = per_bucket.select(
-        key,
-        "_bucket",
-        *[F.sum(f"_b_{name}").over(before).alias(f"_carry_{name}") for name in sums],
-        *[F.max(f"_b_{name}").over(before).alias(f"_carry_{name}") for name in maxes],
-    )
-    out = local.join(edges, [key, "_bucket"])
-    for name in sums:
-        out = out.withColumn(
-            name, F.coalesce(F.col(f"_carry_{name}"), F.lit(0)) + F.col(f"_local_{name}")
-        )
-    for name in maxes:
-        out = out.withColumn(name, F.greatest(F.col(f"_carry_{name}"), F.col(f"_local_{name}")))
-    helpers = ["_bucket", *[f"_local_{n}" for n in [*sums, *maxes]], *[f"_carry_{n}" for n in [*sums, *maxes]]]
+    helpers = ["_local_seq", "_offset", "_prev_last", *[f"_local_prev_{c}" for c in carry]]
     return out.drop(*helpers)

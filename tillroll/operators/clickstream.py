@@ -6,11 +6,10 @@ event types are compared lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
-from tillroll.functions.sequences import with_previous, with_running
 from tillroll.functions.text import lower_trim
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -172,34 +171,65 @@ def sessionize_by_inactivity(clickstream: DataFrame, gap_seconds: int = SESSION_
 
     A session starts at a customer's first event and at every event more than
     `gap_seconds` after the previous one (events ordered by time, then id).
-    The per-customer sequence is computed per UTC day and stitched across
-    days, so one very active customer is spread over many tasks.
+
+    One customer may hold a large share of the events, so the events are
+    split by (customer, UTC day).  A window per (customer, day) finds the
+    session starts inside the day and a per-day summary (first and last
+    time, starts inside the day, latest start) is taken from the same rows.
+    A small window over one row per (customer, day) then decides whether each
+    day's first event starts a session and carries the session count and
+    the latest start across day edges.  The events are exchanged once by
+    (customer, day); only day summaries move after that.
     """
     once = events_once(clickstream, "customer_id", "event_timestamp", "session_id").where(
         F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull()
     )
-    day = utc_date("event_timestamp")
-    order = ["event_timestamp", "event_id"]
-    with_prev = with_previous(once, "customer_id", day, order, carry=["event_timestamp"])
-    starts = with_prev.withColumn(
-        "_start",
-        F.col("prev_event_timestamp").isNull()
-        | (
-            F.unix_seconds("event_timestamp") - F.unix_seconds("prev_event_timestamp")
-            > F.lit(gap_seconds)
-        ),
-    ).select(
+    rows = once.select(
         "event_id", "customer_id", "event_timestamp", "session_id",
-        F.col("_start").cast("int").alias("_start_flag"),
-        F.when(F.col("_start"), F.col("event_timestamp")).alias("_start_time"),
+        utc_date("event_timestamp").alias("_day"),
+        F.unix_seconds("event_timestamp").alias("_t"),
     )
-    running = with_running(
-        starts, "customer_id", day, order,
-        sums={"session_seq": "_start_flag"}, maxes={"session_start": "_start_time"},
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("event_timestamp", "event_id")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap_start = (F.col("_t") - F.lag("_t").over(in_day)) > F.lit(gap_seconds)
+    local = rows.withColumn("_gap_start", gap_start).select(
+        "*",
+        F.coalesce(F.sum(F.col("_gap_start").cast("int")).over(so_far), F.lit(0)).alias("_starts_so_far"),
+        F.max(F.when(F.col("_gap_start"), F.col("event_timestamp"))).over(so_far).alias("_latest_start"),
+    )
+    per_day = local.groupBy("customer_id", "_day").agg(
+        F.min("event_timestamp").alias("_first"),
+        F.max("event_timestamp").alias("_last"),
+        F.count_if("_gap_start").alias("_inner_starts"),
+        F.max(F.when(F.col("_gap_start"), F.col("event_timestamp"))).alias("_inner_latest"),
     )
-    return running.select(
-        "event_id", "customer_id", F.col("session_seq").cast("int").alias("session_seq"),
-        "session_start", F.col("session_id").alias("source_session_id"),
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(by_day)
+    days = per_day.withColumn(
+        "_first_starts",
+        prev_last.isNull() | ((F.unix_seconds("_first") - F.unix_seconds(prev_last)) > F.lit(gap_seconds)),
+    ).select(
+        "customer_id", "_day", "_first", "_first_starts",
+        (F.col("_inner_starts") + F.col("_first_starts").cast("int")).alias("_day_starts"),
+        F.greatest(F.col("_inner_latest"), F.when(F.col("_first_starts"), F.col("_first"))).alias("_day_latest"),
+    )
+    edges = days.select(
+        "customer_id", "_day", "_first", "_first_starts",
+        F.coalesce(F.sum("_day_starts").over(earlier), F.lit(0)).alias("_starts_before"),
+        F.max("_day_latest").over(earlier).alias("_latest_before"),
+    )
+    joined = local.join(edges, ["customer_id", "_day"])
+    return joined.select(
+        "event_id",
+        "customer_id",
+        (F.col("_starts_before") + F.col("_first_starts").cast("int") + F.col("_starts_so_far")).cast("int").alias(
+            "session_seq"
+        ),
+        F.greatest(
+            F.col("_latest_before"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_latest_start")
+        ).alias("session_start"),
+        F.col("session_id").alias("source_session_id"),
     )
 
 

@@ -108,9 +108,9 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull()
     )
     seq = with_previous(
-        once,
+        once.withColumn("_day", utc_date("order_timestamp")),
         key="customer_id",
-        bucket=utc_date("order_timestamp"),
+        bucket="_day",
         order=["order_timestamp", "order_id"],
         carry=["order_id", "order_timestamp"],
         seq_name="order_seq",
