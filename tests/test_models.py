@@ -90,3 +90,30 @@ def test_forecast_matches_brute_force_fit(spark):
         slope, intercept = np.polyfit(np.arange(12), series, 1)
         assert np.isclose(got.loc[product, "forecast_units"], max(0.0, intercept + slope * 12), atol=1e-6)
         assert np.isclose(got.loc[product, "trend_per_month"], slope, atol=1e-6)
+
+
+def test_recommendations_find_later_purchases(spark):
+    """Trained on activity before a cut-off, recommendations hit the products
+    customers buy afterwards far more often than random picks would."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillroll.models import recommend
+    from tillroll.operators.facts import fact_order_items
+
+    root = data_root("sf0.1")
+    raw = RawTables(spark, root)
+    cutoff = dt.datetime(2024, 7, 1)
+    clicks = raw.clickstream.where(F.col("event_timestamp") < F.lit(cutoff))
+    lines = fact_order_items(raw.order_items, raw.orders, raw.products)
+    recs = recommend.product_recommendations(clicks, lines.where(F.col("order_date") < F.lit(cutoff.date())))
+    later = (
+        lines.where(F.col("order_date") >= F.lit(cutoff.date()))
+        .select("customer_id", "product_id").distinct()
+    )
+    scored = later.join(recs.select("customer_id").distinct(), "customer_id")
+    hits = scored.join(recs, ["customer_id", "product_id"]).count()
+    products = raw.products.select("product_id").distinct().count()
+    hit_rate = hits / scored.count()
+    assert hit_rate > 5 * (10 / products)

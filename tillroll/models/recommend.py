@@ -3,7 +3,7 @@
 Signals per (customer, product): views count 1, cart adds 3, purchase
 events 5, and each order line bought 5.  MLlib's ALS needs integer ids, so
 customers and products get dense indexes: each partition of the distinct
-ids is numbered locally, and partition offsets (one number per partition)
+ids is numbered in place, and partition offsets (one number per partition)
 turn those into global positions.
 """
 
@@ -23,22 +23,33 @@ ORDER_LINE_WEIGHT = 5.0
 
 
 def dense_index(ids: DataFrame, column: str, index_name: str) -> DataFrame:
-    """Number the distinct non-NULL values of `column` 0..n-1 without moving them to one task."""
-    distinct = ids.select(column).where(F.col(column).isNotNull()).distinct()
-    local = distinct.select(
-        column,
-        F.spark_partition_id().alias("_part"),
-        F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(column)).alias("_local"),
+    """Number the distinct non-NULL values of `column` 0..n-1 without moving them to one task.
+
+    Each partition of the distinct values is numbered in place
+    (monotonically_increasing_id holds the partition in its upper bits and
+    the row's position within the partition in its lower 33 bits), and the
+    partition sizes, one number per partition, give each partition's offset.
+    The numbered values are checkpointed first, so the same value keeps the
+    same index in every later use even if a task is rerun.
+    """
+    numbered = (
+        ids.select(column)
+        .where(F.col(column).isNotNull())
+        .distinct()
+        .sortWithinPartitions(column)
+        .select(column, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+        .checkpoint(eager=True)
     )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    return local.join(F.broadcast(offsets), "_part").select(
-        column, (F.col("_offset") + F.col("_local") - 1).cast("int").alias(index_name)
+    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        column, (F.col("_offset") + position).cast("int").alias(index_name)
     )
 
 
@@ -74,9 +85,11 @@ def product_recommendations(
         .join(items, "product_id")
         .select("user", "item", F.log1p("strength").cast("float").alias("rating"))
     )
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(
         userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=16, maxIter=10,
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", checkpointInterval=5,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(n).select("user", F.posexplode("recommendations").alias("pos", "rec"))
