@@ -32,6 +32,7 @@ def dense_index(ids: DataFrame, column: str, index_name: str) -> DataFrame:
     The numbered values are checkpointed first, so the same value keeps the
     same index in every later use even if a task is rerun.
     """
+    shared_dir(ids.sparkSession)
     numbered = (
         ids.select(column)
         .where(F.col(column).isNotNull())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.facts import FACT_ORDERS_COLUMNS
 from tillroll.operators.inventory import SNAPSHOT_COLUMNS, latest_snapshots, merge_snapshots
+from tillroll.session import shared_dir
 from tillroll.sources.catalog import qualified, write_managed_table
 
 MONTH_PARTITIONS = ["order_year", "order_month"]
@@ -26,6 +27,7 @@ def upsert_inventory(spark: SparkSession, table: str, batch: DataFrame, database
     checkpoint folder, cutting its lineage to the old table) before it
     replaces the table, since the table is both read and overwritten.
     """
+    shared_dir(spark)
     name = qualified(database, table)
     if spark.catalog.tableExists(name):
         merged = merge_snapshots(spark.table(name), batch)

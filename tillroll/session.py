@@ -29,14 +29,17 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder, from `spark.checkpoint.dir`.
 
-    When the setting is absent and Spark runs in local mode, a new temporary
-    folder is made and registered as the checkpoint folder; on a cluster the
-    setting is required.
+    The folder is also registered as the SparkContext's checkpoint folder,
+    so `checkpoint()` and MLlib's periodic checkpoints write there.  When the
+    setting is absent and Spark runs in local mode, a new temporary folder is
+    made and registered; on a cluster the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -62,8 +65,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, as `--py-files` would.
 
     Needed only by operators that run library Python functions on executors
-    (pandas state functions).  The package is zipped once per application
-    into the shared working folder and added with addPyFile.
+    (pandas state functions).  When the shared working folder is on the
+    driver's file system (local mode, or a mounted shared volume) the
+    package is zipped there once per application and added with addPyFile.
+    With a remote folder (hdfs://, s3a://, ...) nothing is done: on such a
+    cluster the package is expected to be installed on the executors or
+    passed with --py-files.
     """
     import os
     import shutil
@@ -72,10 +79,13 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
     target = run_dir(spark, "pyfiles")
     if target.startswith("file:"):
         target = target[len("file:"):]
+    elif "://" in target:
+        _SHIPPED.add(app)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(
         os.path.join(target, "tillroll"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
