@@ -44,6 +44,7 @@ CASES = [
     ("inventory_latest_snapshot", inventory.INVENTORY_LATEST_SNAPSHOT_SQL),
     ("discount_depth_by_category", sales.DISCOUNT_DEPTH_BY_CATEGORY_SQL),
     ("return_rate_by_category", sales.RETURN_RATE_BY_CATEGORY_SQL),
+    ("store_stock_cover", inventory.STORE_STOCK_COVER_SQL),
 ]
 
 

@@ -127,3 +127,66 @@ SELECT l.location_type, l.location_id, count(*) AS positions, count(DISTINCT l.p
 FROM latest l LEFT JOIN dim_products p ON l.product_id = p.product_id
 GROUP BY l.location_type, l.location_id
 """)
+
+
+COVER_WINDOW_DAYS = 30
+
+
+def store_stock_cover(
+    latest: DataFrame, order_items: DataFrame, orders: DataFrame, window_days: int = COVER_WINDOW_DAYS
+) -> DataFrame:
+    """Days of stock left per (store, product) at the recent selling rate.
+
+    Units sold per (store, product) over the last `window_days` days up to
+    the latest order date are summed first (each line and order counted
+    once), then matched to the latest store snapshots; days_of_cover is
+    quantity_available over the average daily units, NULL when nothing sold
+    or the quantity is unknown.
+    """
+    dated = (
+        orders.select("order_id", "store_id", "order_date")
+        .dropDuplicates(["order_id"])
+        .where(F.col("order_date").isNotNull() & F.col("store_id").isNotNull())
+    )
+    last_day = dated.agg(F.max("order_date")).first()[0]
+    stock = latest.where(F.col("location_type") == "Store").select(
+        F.col("location_id").alias("store_id"), "product_id", "inventory_id", "quantity_available"
+    )
+    if last_day is None:
+        sold = stock.select("store_id", "product_id").where(F.lit(False)).withColumn("units", F.lit(0).cast("bigint"))
+    else:
+        recent = dated.where(F.col("order_date") > F.date_sub(F.lit(last_day), window_days))
+        sold = (
+            order_items.dropDuplicates(["order_item_id"])
+            .select("order_id", "product_id", "quantity")
+            .join(recent.select("order_id", "store_id"), "order_id")
+            .groupBy("store_id", "product_id")
+            .agg(F.sum("quantity").cast("bigint").alias("units"))
+        )
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    daily = units / F.lit(float(window_days))
+    return stock.join(sold, ["store_id", "product_id"], "left").select(
+        "inventory_id",
+        "store_id",
+        "product_id",
+        "quantity_available",
+        units.alias("units_last_30_days"),
+        daily.alias("daily_units"),
+        F.when(daily > 0, F.col("quantity_available") / daily).alias("days_of_cover"),
+    )
+
+
+STORE_STOCK_COVER_SQL = f"""
+WITH latest AS ({INVENTORY_LATEST_SNAPSHOT_SQL}),
+o AS (SELECT * FROM retail_orders WHERE order_date IS NOT NULL AND store_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp) = 1),
+recent AS (SELECT * FROM o WHERE order_date > (SELECT max(order_date) FROM o) - INTERVAL 30 DAY),
+i AS (SELECT * FROM order_items QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY order_id) = 1),
+sold AS (SELECT r.store_id, i.product_id, CAST(sum(i.quantity) AS BIGINT) AS units
+         FROM i JOIN recent r ON i.order_id = r.order_id GROUP BY 1, 2)
+SELECT l.inventory_id, l.location_id AS store_id, l.product_id, l.quantity_available,
+       coalesce(s.units, 0) AS units_last_30_days, coalesce(s.units, 0) / 30.0 AS daily_units,
+       CASE WHEN coalesce(s.units, 0) > 0 THEN l.quantity_available / (s.units / 30.0) END AS days_of_cover
+FROM latest l LEFT JOIN sold s ON l.location_id = s.store_id AND l.product_id = s.product_id
+WHERE l.location_type = 'Store'
+"""

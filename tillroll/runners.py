@@ -449,3 +449,8 @@ def discount_depth_by_category(spark: SparkSession, root: str) -> DataFrame:
 def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sales.return_rate_by_category(s.fact_order_items, s.dim_products)
+
+
+def store_stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return inventory.store_stock_cover(inventory.latest_snapshots(raw.inventory), raw.order_items, raw.orders)
