@@ -45,6 +45,7 @@ CASES = [
     ("discount_depth_by_category", sales.DISCOUNT_DEPTH_BY_CATEGORY_SQL),
     ("return_rate_by_category", sales.RETURN_RATE_BY_CATEGORY_SQL),
     ("store_stock_cover", inventory.STORE_STOCK_COVER_SQL),
+    ("basket_size_distribution", baskets.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 

@@ -74,3 +74,48 @@ SELECT p.product_a, p.product_b, p.pair_orders, ca.orders AS orders_a, cb.orders
        p.pair_orders * n.total / (ca.orders * cb.orders) AS lift
 FROM p JOIN c ca ON p.product_a = ca.product_id JOIN c cb ON p.product_b = cb.product_id, n
 """
+
+
+def basket_size_distribution(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders by basket size (distinct products) per order month and channel.
+
+    Each order counts once; its channel is trimmed and lower-cased, and its
+    month is that of order_date (NULL when unknown).  Orders without lines
+    have basket size 0.  Lines are reduced per (order, product) and then per
+    order before meeting the orders, so a large order is one row by then.
+    """
+    from tillroll.functions.text import lower_trim
+
+    per_order = (
+        order_items.dropDuplicates(["order_item_id"])
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("_units"))
+        .groupBy("order_id")
+        .agg(F.count("product_id").alias("_products"), F.sum("_units").alias("_units"))
+    )
+    once = orders.select("order_id", "order_channel", "order_date").dropDuplicates(["order_id"])
+    joined = once.join(per_order, "order_id", "left")
+    return joined.groupBy(
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        lower_trim("order_channel").alias("channel"),
+        F.coalesce(F.col("_products"), F.lit(0)).cast("bigint").alias("basket_size"),
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.avg("_units").alias("avg_units_per_order"),
+    )
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH i AS (SELECT * FROM order_items WHERE order_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY order_id) = 1),
+per AS (SELECT order_id, count(DISTINCT product_id) AS products, sum(quantity) AS units FROM i GROUP BY order_id),
+o AS (SELECT * FROM retail_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp) = 1)
+SELECT CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+       lower(trim(o.order_channel, ' ')) AS channel, coalesce(p.products, 0) AS basket_size,
+       count(*) AS orders, CAST(sum(p.units) AS BIGINT) AS units, avg(p.units) AS avg_units_per_order
+FROM o LEFT JOIN per p ON o.order_id = p.order_id
+GROUP BY 1, 2, 3, 4
+"""

@@ -454,3 +454,8 @@ def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
 def store_stock_cover(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return inventory.store_stock_cover(inventory.latest_snapshots(raw.inventory), raw.order_items, raw.orders)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return baskets.basket_size_distribution(raw.order_items, raw.orders)
