@@ -162,3 +162,17 @@ def test_star_build_requires_every_raw_table(spark, tmp_path):
         jobs.build_star_schema(spark, db, db, str(tmp_path / "out"))
     assert "raw_stores" not in err.value.missing and len(err.value.missing) == 7
     assert not os.path.exists(tmp_path / "out")
+
+
+def test_quarantine_tables_partition_the_input(spark, tmp_path):
+    db = _db(spark, tmp_path, "quarantine")
+    raw = {t: read_raw(spark, data_root("odd"), t) for t in ("retail_orders", "customers", "stores")}
+    result = jobs.quarantine_orders(spark, raw["retail_orders"], raw["customers"], raw["stores"], db)
+    clean = spark.table(f"{db}.orders_clean")
+    held = spark.table(f"{db}.orders_quarantine")
+    assert clean.columns == raw["retail_orders"].columns
+    assert_same_rows(
+        clean.unionByName(held.select(*raw["retail_orders"].columns)).collect(), raw["retail_orders"].collect()
+    )
+    assert held.where("size(reasons) = 0").count() == 0
+    assert result.count() == raw["retail_orders"].count()

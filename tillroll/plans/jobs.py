@@ -177,3 +177,35 @@ def warehouse_refresh(
         .unionByName(kpi.select(F.lit("kpi").alias("layer"), F.col("kpi_name").alias("name"), "row_count"))
         .unionByName(report.select(F.lit("report").alias("layer"), "name", "row_count"))
     )
+
+
+def quarantine_orders(
+    spark: SparkSession,
+    orders: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    database: str | None,
+    clean_table: str = "orders_clean",
+    quarantine_table: str = "orders_quarantine",
+) -> DataFrame:
+    """Write order rows that pass every rule to `clean_table` and the rest, with
+    their reasons, to `quarantine_table`; both are replaced on every run.
+
+    The rule check runs once and is checkpointed, so both writes read the
+    same marked rows.  Returns (order_id, reasons, is_valid) for every input
+    row, read back from the two tables: clean rows have no reasons.
+    """
+    from tillroll.operators.quality import quarantine_invalid_orders
+    from tillroll.session import shared_dir
+
+    shared_dir(spark)
+    marked = quarantine_invalid_orders(orders, customers, stores).checkpoint(eager=True)
+    write_managed_table(marked.where("is_valid").select(*orders.columns), clean_table, database)
+    write_managed_table(marked.where("NOT is_valid").drop("is_valid"), quarantine_table, database)
+    clean = spark.table(qualified(database, clean_table)).select(
+        "order_id", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("is_valid")
+    )
+    held = spark.table(qualified(database, quarantine_table)).select(
+        "order_id", "reasons", F.lit(False).alias("is_valid")
+    )
+    return clean.unionByName(held)

@@ -221,9 +221,8 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return quality.quarantine_invalid_orders(raw.orders, raw.customers, raw.stores).select(
-        "order_id", "reasons", "is_valid"
-    )
+    database, _ = _fresh_database(spark, "quarantine_invalid_orders")
+    return jobs.quarantine_orders(spark, raw.orders, raw.customers, raw.stores, database)
 
 
 def flag_value_audit(spark: SparkSession, root: str) -> DataFrame:
