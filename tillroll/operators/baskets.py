@@ -6,8 +6,11 @@ pair (any pair's support is at most each member's), so baskets are first
 cut to those products, and candidate pairs are formed by joining each
 basket's remaining products on order_id (product_a < product_b).  A basket
 with m remaining products yields m(m-1)/2 candidates: the pairs it
-contributes to the result, and no others.  Pair counts are then combined
-map-side and filtered by support.
+contributes to the result, and no others.  Baskets are sets of distinct
+catalogue products, so even an order holding a large share of all lines is
+at most one row per product before the join, and its candidates are
+bounded by the catalogue, not by the number of lines.  Pair counts are then
+combined map-side and filtered by support.
 """
 
 from __future__ import annotations
