@@ -1,17 +1,15 @@
-"""Column expressions shared by the operators: text cleaning, flags, dates and ordering."""
+"""Column expressions shared by the operators: text cleaning, flags, dates and survivors."""
 
-from tillroll.functions.dates import utc_date, utc_hour, month_start
+from tillroll.functions.dates import utc_date, utc_hour
 from tillroll.functions.text import active_flag, blank_text, lower_trim, trim_spaces
-from tillroll.functions.ordering import desc_nulls_last, first_row_per_key
+from tillroll.functions.ordering import first_row_per_key
 
 __all__ = [
     "utc_date",
     "utc_hour",
-    "month_start",
     "active_flag",
     "blank_text",
     "lower_trim",
     "trim_spaces",
-    "desc_nulls_last",
     "first_row_per_key",
 ]

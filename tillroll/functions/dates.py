@@ -26,8 +26,3 @@ def utc_date(c) -> Column:
 def utc_hour(c) -> Column:
     """UTC hour of day (0 to 23) of a timestamp."""
     return F.floor(F.pmod(F.unix_seconds(_col(c)), F.lit(SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
-
-
-def month_start(c) -> Column:
-    """First day of the calendar month of a date."""
-    return F.trunc(_col(c), "month")
