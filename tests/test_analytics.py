@@ -46,6 +46,7 @@ CASES = [
     ("return_rate_by_category", sales.RETURN_RATE_BY_CATEGORY_SQL),
     ("store_stock_cover", inventory.STORE_STOCK_COVER_SQL),
     ("basket_size_distribution", baskets.BASKET_SIZE_DISTRIBUTION_SQL),
+    ("customer_churn_risk", customers.CUSTOMER_CHURN_RISK_SQL),
 ]
 
 

@@ -231,3 +231,59 @@ GROUP BY c.customer_type
 
 
 CHANNEL_MIX_BY_CUSTOMER_TYPE_SQL = _channel_mix_sql()
+
+
+CHURN_GAP_RATIO = 2.0
+
+
+def customer_churn_risk(orders: DataFrame, ratio: float = CHURN_GAP_RATIO) -> DataFrame:
+    """Customers whose time since their last order exceeds their usual gap between orders.
+
+    For customers with at least two distinct timed orders: the mean gap
+    between consecutive orders, which telescopes to (last - first) / (n - 1)
+    and so needs no per-customer ordering, the days from the last order to
+    the latest order time in the data, their ratio, and at_risk when the
+    ratio exceeds `ratio`.
+    """
+    once = orders_once(orders, "customer_id", "order_timestamp").where(
+        F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull()
+    )
+    as_of_seconds = once.agg(F.max(F.unix_seconds("order_timestamp"))).first()[0]
+    per_customer = (
+        once.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min("order_timestamp").alias("first_order"),
+            F.max("order_timestamp").alias("last_order"),
+        )
+        .where(F.col("orders") >= 2)
+    )
+    seconds = F.unix_seconds("last_order") - F.unix_seconds("first_order")
+    mean_gap = seconds / (F.col("orders") - 1) / F.lit(86400.0)
+    since_last = (F.lit(as_of_seconds) - F.unix_seconds("last_order")) / F.lit(86400.0)
+    gap_ratio = F.try_divide(since_last, mean_gap)
+    return per_customer.select(
+        "customer_id",
+        "orders",
+        "last_order",
+        mean_gap.alias("mean_gap_days"),
+        since_last.alias("days_since_last"),
+        gap_ratio.alias("gap_ratio"),
+        F.coalesce(gap_ratio > F.lit(ratio), F.lit(False)).alias("at_risk"),
+    )
+
+
+CUSTOMER_CHURN_RISK_SQL = _with_orders_once("""
+, timed AS (SELECT * FROM orders_once WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
+as_of AS (SELECT max(order_timestamp) AS t FROM timed),
+c AS (SELECT customer_id, count(*) AS orders, min(order_timestamp) AS first_order, max(order_timestamp) AS last_order
+      FROM timed GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, orders, last_order,
+       (epoch(last_order) - epoch(first_order)) / (orders - 1) / 86400.0 AS mean_gap_days,
+       (epoch(as_of.t) - epoch(last_order)) / 86400.0 AS days_since_last,
+       ((epoch(as_of.t) - epoch(last_order)) / 86400.0)
+         / NULLIF((epoch(last_order) - epoch(first_order)) / (orders - 1) / 86400.0, 0) AS gap_ratio,
+       coalesce(((epoch(as_of.t) - epoch(last_order)) / 86400.0)
+         / NULLIF((epoch(last_order) - epoch(first_order)) / (orders - 1) / 86400.0, 0) > 2.0, false) AS at_risk
+FROM c, as_of
+""")

@@ -458,3 +458,7 @@ def store_stock_cover(spark: SparkSession, root: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return baskets.basket_size_distribution(raw.order_items, raw.orders)
+
+
+def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return customers_ops.customer_churn_risk(RawTables(spark, root).orders)
