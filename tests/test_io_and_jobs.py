@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows, data_root, duck_for
 from tillroll import runners
 from tillroll.operators.facts import fact_orders
 from tillroll.operators.inventory import SNAPSHOT_COLUMNS, latest_snapshots
@@ -176,3 +176,20 @@ def test_quarantine_tables_partition_the_input(spark, tmp_path):
     )
     assert held.where("size(reasons) = 0").count() == 0
     assert result.count() == raw["retail_orders"].count()
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("catalog_table_scan", jobs.CATALOG_TABLE_SCAN_SQL),
+    ("build_star_schema", jobs.BUILD_STAR_SCHEMA_SQL),
+    ("publish_kpis", jobs.PUBLISH_KPIS_SQL),
+])
+def test_job_counts_match_sql(spark, name, sql):
+    root = data_root("sf0.01")
+    assert_same_rows(getattr(runners, name)(spark, root).collect(), duck_for(root).execute(sql).fetchall())
+
+
+def test_report_has_the_expected_number_of_lines(spark):
+    root = data_root("sf0.01")
+    lines = runners.summary_report(spark, root).count()
+    (expected,) = duck_for(root).execute(jobs.REPORT_LINES_SQL).fetchone()
+    assert lines == expected

@@ -209,3 +209,50 @@ def quarantine_orders(
         "order_id", "reasons", F.lit(False).alias("is_valid")
     )
     return clean.unionByName(held)
+
+
+# DuckDB statements over the raw tables giving each job's row counts.
+def _raw_counts_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{RAW_TABLE_NAMES[t]}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES
+    )
+
+
+def _kpi_counts_sql() -> str:
+    from tillroll.operators import kpis as k
+
+    statements = {
+        "top_products_by_revenue": k.TOP_PRODUCTS_BY_REVENUE_SQL,
+        "top_customers_by_spending": k.TOP_CUSTOMERS_BY_SPENDING_SQL,
+        "top_stores": k.TOP_STORES_SQL,
+        "repeat_customer_percent": k.REPEAT_CUSTOMER_PERCENT_SQL,
+        "clv": k.CLV_SQL,
+        "aov": k.AOV_SQL,
+        "monthly_active_customers": k.MONTHLY_ACTIVE_CUSTOMERS_SQL,
+        "revenue_per_store": k.REVENUE_PER_STORE_SQL,
+        "revenue_per_region": k.REVENUE_PER_REGION_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS kpi_name, count(*) AS row_count FROM ({sql}) q{i}"
+        for i, (name, sql) in enumerate(statements.items())
+    )
+
+
+CATALOG_TABLE_SCAN_SQL = _raw_counts_sql()
+BUILD_STAR_SCHEMA_SQL = summaries.TABLE_COUNTS_SQL
+PUBLISH_KPIS_SQL = _kpi_counts_sql()
+
+
+def _report_lines_sql() -> str:
+    """Lines of the report: a title, then per section a blank line, a title, a header, a separator and its rows."""
+    from tillroll.operators import summaries as s
+
+    sections = [
+        s.TABLE_COUNTS_SQL, s.ORDER_STATUS_SUMMARY_SQL, s.REVENUE_BY_CHANNEL_SQL, s.TOP_N_PRODUCTS_SQL,
+        s.CUSTOMER_SUMMARY_SQL, s.MONTHLY_ORDER_TREND_SQL, s.PAYMENT_STATUS_SUMMARY_SQL,
+    ]
+    rows = " + ".join(f"(SELECT count(*) FROM ({sql}) r{i})" for i, sql in enumerate(sections))
+    return f"SELECT 1 + {4 * len(sections)} + {rows} AS row_count"
+
+
+REPORT_LINES_SQL = _report_lines_sql()
