@@ -7,6 +7,7 @@ function reads what it needs from there and returns the lazy result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import approx, baskets, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
 from tillroll.operators import customers as customers_ops
@@ -162,8 +163,12 @@ def channel_mix_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
 # Sales views --------------------------------------------------------------------------
 
 def weekend_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    # Calendar attributes depend only on the date, so the order dates' own
+    # calendar rows equal their date-dimension rows; this avoids scanning the
+    # event stream that the full dimension also covers.
     s = _star(spark, root)
-    return sales.weekend_revenue_share(s.fact_orders, s.dim_date)
+    order_dates = s.raw.orders.select(F.col("order_date").alias("date")).where(F.col("date").isNotNull()).distinct()
+    return sales.weekend_revenue_share(s.fact_orders, dimensions.calendar_attributes(order_dates))
 
 
 def product_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
