@@ -81,15 +81,23 @@ def duplicate_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys (each table's first column) found on more than one row, with copies and versions.
 
     versions = distinct whole rows among the copies; 1 means exact re-sends.
+    Keys are counted first, a narrow one-column aggregation; only rows whose
+    key repeats are then grouped by whole row, so the wide shuffle carries
+    the duplicates alone.
     """
     reports = []
     for t, df in tables.items():
         key = df.columns[0]
-        per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        keyed = df.where(F.col(key).isNotNull())
+        repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+        per_row = (
+            keyed.join(repeated.select(key), key, "left_semi")
+            .groupBy(*df.columns)
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
         reports.append(
             per_row.groupBy(F.col(key).cast("string").alias("key_value"))
             .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("copies") > 1)
             .select(F.lit(t).alias("table_name"), "key_value", "copies", "versions")
         )
     out = reports[0]
