@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, TimestampType
 
 from tillroll.functions.text import NO_BREAK_SPACE, TAB, active_flag, blank_text, lower_trim
 from tillroll.sources.schemas import RAW_TABLES
@@ -34,9 +34,20 @@ HYGIENE_TABLES = ("customers", "products", "stores", "retail_orders", "payments"
 
 
 def _as_text(df: DataFrame, name: str):
-    """A column as text for distinct counting: -0.0 is folded into 0.0 so equal numbers stay equal."""
+    """A column as text for distinct counting, one text per distinct value.
+
+    Timestamps and dates become their epoch micros and epoch days (cheaper
+    than formatting them), and -0.0 is folded into 0.0 so equal numbers stay
+    equal.
+    """
     dtype = df.schema[name].dataType
     c = F.col(name)
+    if isinstance(dtype, StringType):
+        return c
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("string")
     if isinstance(dtype, (DoubleType, FloatType)):
         c = c + F.lit(0.0)
     return c.cast("string")
