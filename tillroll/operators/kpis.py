@@ -40,13 +40,18 @@ def customer_spending(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_spending(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Customer spending labelled from the customer dimension, ranked by total_spent."""
+def top_customers_by_spending(
+    fact_orders: DataFrame, dim_customers: DataFrame, spending: DataFrame | None = None
+) -> DataFrame:
+    """Customer spending labelled from the customer dimension, ranked by total_spent.
+
+    `spending` may pass in an already computed customer_spending(fact_orders).
+    """
     labels = dim_customers.select(
         "customer_id", "first_name", "last_name", "email", "customer_type", "is_active"
     )
     return (
-        customer_spending(fact_orders)
+        (spending if spending is not None else customer_spending(fact_orders))
         .join(labels, "customer_id", "left")
         .select(
             "customer_id", "first_name", "last_name", "email", "customer_type", "is_active",
@@ -56,11 +61,11 @@ def top_customers_by_spending(fact_orders: DataFrame, dim_customers: DataFrame)
     )
 
 
-def clv(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def clv(fact_orders: DataFrame, dim_customers: DataFrame, spending: DataFrame | None = None) -> DataFrame:
     """Customer lifetime value, defined as the customer's total order amount."""
     labels = dim_customers.select("customer_id", "first_name", "last_name", "email")
     return (
-        customer_spending(fact_orders)
+        (spending if spending is not None else customer_spending(fact_orders))
         .join(labels, "customer_id", "left")
         .select(
             "customer_id", "first_name", "last_name", "email", "orders", "total_spent",
@@ -81,11 +86,14 @@ def store_revenue(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def top_stores(fact_orders: DataFrame, dim_stores: DataFrame) -> DataFrame:
-    """Store revenue labelled from the store dimension, ranked by revenue."""
+def top_stores(fact_orders: DataFrame, dim_stores: DataFrame, per_store: DataFrame | None = None) -> DataFrame:
+    """Store revenue labelled from the store dimension, ranked by revenue.
+
+    `per_store` may pass in an already computed store_revenue(fact_orders).
+    """
     labels = dim_stores.select("store_id", "store_name", "city", "state", "region", "store_type")
     return (
-        store_revenue(fact_orders)
+        (per_store if per_store is not None else store_revenue(fact_orders))
         .join(labels, "store_id", "left")
         .select(
             "store_id", "store_name", "city", "state", "region", "store_type", "orders", "revenue"
@@ -94,12 +102,12 @@ def top_stores(fact_orders: DataFrame, dim_stores: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_store(fact_orders: DataFrame, dim_stores: DataFrame) -> DataFrame:
+def revenue_per_store(fact_orders: DataFrame, dim_stores: DataFrame, per_store: DataFrame | None = None) -> DataFrame:
     """The store ranking published under its second name; identical to top_stores."""
-    return top_stores(fact_orders, dim_stores)
+    return top_stores(fact_orders, dim_stores, per_store)
 
 
-def revenue_per_region(fact_orders: DataFrame, dim_stores: DataFrame) -> DataFrame:
+def revenue_per_region(fact_orders: DataFrame, dim_stores: DataFrame, per_store: DataFrame | None = None) -> DataFrame:
     """Distinct orders and order amount per store region (unknown stores: NULL region).
 
     An order id belongs to one store, since rows repeating an order id are
@@ -108,7 +116,7 @@ def revenue_per_region(fact_orders: DataFrame, dim_stores: DataFrame) -> DataFra
     """
     regions = dim_stores.select("store_id", "region")
     return (
-        store_revenue(fact_orders)
+        (per_store if per_store is not None else store_revenue(fact_orders))
         .join(regions, "store_id", "left")
         .groupBy("region")
         .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").alias("revenue"))

@@ -79,20 +79,26 @@ def build_star_schema(
     return row_counts(written)
 
 
-def kpi_results(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine KPI DataFrames over the star tables."""
+def kpi_results(
+    star: Mapping[str, DataFrame], spending: DataFrame | None = None, per_store: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The nine KPI DataFrames over the star tables.
+
+    `spending` and `per_store` may pass in the shared per-customer and
+    per-store aggregates, so that the KPIs built on them reuse one result.
+    """
     fo, foi = star["fact_orders"], star["fact_order_items"]
     dc, dp, ds = star["dim_customers"], star["dim_products"], star["dim_stores"]
     return {
         "top_products_by_revenue": kpis.top_products_by_revenue(foi, dp),
-        "top_customers_by_spending": kpis.top_customers_by_spending(fo, dc),
-        "top_stores": kpis.top_stores(fo, ds),
+        "top_customers_by_spending": kpis.top_customers_by_spending(fo, dc, spending),
+        "top_stores": kpis.top_stores(fo, ds, per_store),
         "repeat_customer_percent": kpis.repeat_customer_percent(fo),
-        "clv": kpis.clv(fo, dc),
+        "clv": kpis.clv(fo, dc, spending),
         "aov": kpis.aov(fo),
         "monthly_active_customers": kpis.monthly_active_customers(fo),
-        "revenue_per_store": kpis.revenue_per_store(fo, ds),
-        "revenue_per_region": kpis.revenue_per_region(fo, ds),
+        "revenue_per_store": kpis.revenue_per_store(fo, ds, per_store),
+        "revenue_per_region": kpis.revenue_per_region(fo, ds, per_store),
     }
 
 
@@ -103,11 +109,19 @@ def publish_kpis(spark: SparkSession, database: str | None, output_root: str) ->
     Returns (kpi_name, row_count) read back from the written folders.
     """
     star = read_tables(spark, STAR_TABLES, database)
+    # Two KPIs share the per-customer aggregate and three the per-store one:
+    # each is computed once and kept while the KPIs are written.
+    spending = kpis.customer_spending(star["fact_orders"]).persist()
+    per_store = kpis.store_revenue(star["fact_orders"]).persist()
     written = {}
-    for name, df in kpi_results(star).items():
-        path = kpi_path(output_root, name)
-        write_parquet(df, path)
-        written[name] = read_parquet(spark, path)
+    try:
+        for name, df in kpi_results(star, spending, per_store).items():
+            path = kpi_path(output_root, name)
+            write_parquet(df, path)
+            written[name] = read_parquet(spark, path)
+    finally:
+        spending.unpersist()
+        per_store.unpersist()
     return row_counts(written, label="kpi_name")
 
 
