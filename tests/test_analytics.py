@@ -47,6 +47,7 @@ CASES = [
     ("store_stock_cover", inventory.STORE_STOCK_COVER_SQL),
     ("basket_size_distribution", baskets.BASKET_SIZE_DISTRIBUTION_SQL),
     ("customer_churn_risk", customers.CUSTOMER_CHURN_RISK_SQL),
+    ("inventory_turnover_by_store_category", inventory.INVENTORY_TURNOVER_BY_STORE_CATEGORY_SQL),
 ]
 
 

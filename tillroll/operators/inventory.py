@@ -190,3 +190,75 @@ SELECT l.inventory_id, l.location_id AS store_id, l.product_id, l.quantity_avail
 FROM latest l LEFT JOIN sold s ON l.location_id = s.store_id AND l.product_id = s.product_id
 WHERE l.location_type = 'Store'
 """
+
+
+def inventory_turnover_by_store_category(
+    inventory: DataFrame, order_items: DataFrame, orders: DataFrame, dim_products: DataFrame
+) -> DataFrame:
+    """Units sold against average units on hand per (store, product category).
+
+    Stock is the mean quantity_available over the distinct snapshots of the
+    store's positions (exact re-sent snapshots count once); sales are the
+    store's order lines (each line and order once).  Both sides are reduced
+    per (store, category) before they meet; categories come from the product
+    dimension (NULL for unknown products).  turnover = units_sold /
+    avg_units_on_hand, NULL when there is no positive stock figure.
+    """
+    categories = dim_products.select("product_id", "category")
+    stock = (
+        clean_snapshots(inventory)
+        .where(F.col("location_type") == "Store")
+        .distinct()
+        .join(categories, "product_id", "left")
+        .groupBy(F.col("location_id").alias("_st_store"), F.col("category").alias("_st_category"))
+        .agg(F.avg("quantity_available").alias("avg_units_on_hand"))
+    )
+    store_orders = (
+        orders.select("order_id", "store_id").dropDuplicates(["order_id"]).where(F.col("store_id").isNotNull())
+    )
+    sold = (
+        order_items.dropDuplicates(["order_item_id"])
+        .select("order_id", "product_id", "quantity")
+        .join(store_orders, "order_id")
+        .join(categories, "product_id", "left")
+        .groupBy(F.col("store_id").alias("_so_store"), F.col("category").alias("_so_category"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units_sold"))
+    )
+    same = F.col("_st_store").eqNullSafe(F.col("_so_store")) & F.col("_st_category").eqNullSafe(F.col("_so_category"))
+    joined = stock.join(sold, same, "full")
+    units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.coalesce(F.col("_st_store"), F.col("_so_store")).alias("store_id"),
+        F.when(F.col("_st_store").isNotNull(), F.col("_st_category")).otherwise(F.col("_so_category")).alias("category"),
+        units.alias("units_sold"),
+        F.col("avg_units_on_hand"),
+        F.when(F.col("avg_units_on_hand") > 0, units / F.col("avg_units_on_hand")).alias("turnover"),
+    )
+
+
+def _turnover_sql() -> str:
+    from tillroll.operators.dimensions import DIM_PRODUCTS_SQL
+
+    return f"""
+WITH dim_products AS ({DIM_PRODUCTS_SQL}),
+snap AS (SELECT DISTINCT inventory_id, product_id, trim(location_type, ' ') AS location_type, location_id,
+                quantity_available, reorder_level, last_updated FROM inventory),
+stock AS (SELECT s.location_id AS store_id, p.category, avg(s.quantity_available) AS avg_units_on_hand
+          FROM snap s LEFT JOIN dim_products p ON s.product_id = p.product_id
+          WHERE s.location_type = 'Store' GROUP BY 1, 2),
+o AS (SELECT * FROM retail_orders WHERE store_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp) = 1),
+i AS (SELECT * FROM order_items QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY order_id) = 1),
+sold AS (SELECT o.store_id, p.category, CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units_sold
+         FROM i JOIN o ON i.order_id = o.order_id LEFT JOIN dim_products p ON i.product_id = p.product_id
+         GROUP BY 1, 2)
+SELECT coalesce(st.store_id, so.store_id) AS store_id,
+       CASE WHEN st.store_id IS NOT NULL THEN st.category ELSE so.category END AS category,
+       coalesce(so.units_sold, 0) AS units_sold, st.avg_units_on_hand,
+       CASE WHEN st.avg_units_on_hand > 0 THEN coalesce(so.units_sold, 0) / st.avg_units_on_hand END AS turnover
+FROM stock st FULL JOIN sold so
+  ON st.store_id IS NOT DISTINCT FROM so.store_id AND st.category IS NOT DISTINCT FROM so.category
+"""
+
+
+INVENTORY_TURNOVER_BY_STORE_CATEGORY_SQL = _turnover_sql()

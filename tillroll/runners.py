@@ -467,3 +467,10 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     return customers_ops.customer_churn_risk(RawTables(spark, root).orders)
+
+
+def inventory_turnover_by_store_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return inventory.inventory_turnover_by_store_category(
+        s.raw.inventory, s.raw.order_items, s.raw.orders, s.dim_products
+    )
