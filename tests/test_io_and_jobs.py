@@ -193,3 +193,16 @@ def test_report_has_the_expected_number_of_lines(spark):
     lines = runners.summary_report(spark, root).count()
     (expected,) = duck_for(root).execute(jobs.REPORT_LINES_SQL).fetchone()
     assert lines == expected
+
+
+def test_ingest_fails_naming_a_missing_file_before_writing(spark, tmp_path):
+    root = data_root("sf0.001")
+    csv_root = str(tmp_path / "raw_data")
+    for t in RAW_TABLES:
+        if t != "payments":
+            write_csv(read_raw(spark, root, t), jobs.raw_csv_path(csv_root, t))
+    db = _db(spark, tmp_path, "ingest_missing")
+    with pytest.raises(FileNotFoundError, match="payments.csv"):
+        jobs.ingest_raw_layer(spark, csv_root, db, str(tmp_path / "ingested"))
+    assert not os.path.exists(tmp_path / "ingested")
+    assert not spark.catalog.tableExists(f"{db}.raw_stores")
