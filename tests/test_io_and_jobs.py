@@ -206,3 +206,21 @@ def test_ingest_fails_naming_a_missing_file_before_writing(spark, tmp_path):
         jobs.ingest_raw_layer(spark, csv_root, db, str(tmp_path / "ingested"))
     assert not os.path.exists(tmp_path / "ingested")
     assert not spark.catalog.tableExists(f"{db}.raw_stores")
+
+
+def test_publish_replaces_earlier_kpi_folders(spark, tmp_path):
+    root = data_root("sf0.001")
+    csv_root = str(tmp_path / "raw_data")
+    for t in RAW_TABLES:
+        write_csv(read_raw(spark, root, t), jobs.raw_csv_path(csv_root, t))
+    raw_db, star_db = _db(spark, tmp_path, "kraw"), _db(spark, tmp_path, "kstar")
+    jobs.ingest_raw_layer(spark, csv_root, raw_db, str(tmp_path / "ingested")).collect()
+    jobs.build_star_schema(spark, raw_db, star_db, str(tmp_path / "cleaned")).collect()
+    output = str(tmp_path / "kpi")
+    stale = str(tmp_path / "kpi" / "aov" / "data.parquet")
+    write_parquet(spark.range(50).withColumnRenamed("id", "stale"), stale)
+    counts = {r.kpi_name: r.row_count for r in jobs.publish_kpis(spark, star_db, output).collect()}
+    assert len(counts) == 9 and counts["aov"] == 1
+    assert read_parquet(spark, stale).columns == ["distinct_orders", "total_revenue", "average_order_value"]
+    again = {r.kpi_name: r.row_count for r in jobs.publish_kpis(spark, star_db, output).collect()}
+    assert again == counts
