@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, language, near_duplicates, packing, quality, token_counts, token_files, top_vectors
+from tillroll.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages, token_counts, token_files, top_vectors
 from tillroll.llm.word_tokens import read_definition
 from tillroll.session import run_dir
 
@@ -67,3 +67,8 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document under five-word similarity of 0.8 or more."""
     return near_duplicates.near_duplicates(_documents(spark, root))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    return repeated_passages.removal_digests(_documents(spark, root))

@@ -90,16 +90,21 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, the same in every task."""
+    # The hash is a polynomial over the bytes, from running sums.  Its base is
+    # odd, so a power of its inverse takes off where the range starts.
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(data), _BASE)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_KEYS[data] * powers[:-1])])
+    own = sums[ends] - sums[starts]
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(data), _INVERSE)))
+    return mix(own * powers[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string's bytes, the same in every task."""
     data, offsets = text_bytes(strings)
-    # A word's hash is a polynomial in BASE over its bytes, from running sums.
-    base, inverse = np.uint64(0x5851F42D4C957F2D), np.uint64(pow(0x5851F42D4C957F2D, -1, 2**64))
-    powers = np.cumprod(np.append(np.uint64(1), np.full(len(data), base)))
-    back = np.cumprod(np.append(np.uint64(1), np.full(len(data), inverse)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_KEYS[data] * powers[:-1])])
-    own = (sums[offsets[1:]] - sums[offsets[:-1]]) * back[offsets[:-1]]
-    return mix(own + np.diff(offsets).astype(np.uint64))
+    return hash_ranges(data, offsets[:-1], offsets[1:])
 
 
 def sum_by_row(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -116,4 +121,6 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(total) + shift]
 
 
+_BASE = np.uint64(0x5851F42D4C957F2D)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
