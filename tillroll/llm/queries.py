@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages, token_counts, token_files, top_vectors
+from tillroll.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages
+from tillroll.llm import text_scores, token_counts, token_files, top_vectors
 from tillroll.llm.word_tokens import read_definition
 from tillroll.session import run_dir
 
@@ -72,3 +77,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one has."""
     return repeated_passages.removal_digests(_documents(spark, root))
+
+
+def text_scores_held_out(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from four of five folds."""
+    def fold(doc_ids: pa.Array) -> np.ndarray:
+        return np.array([zlib.crc32(str(i).encode()) % 5 if i is not None else 0 for i in doc_ids.to_pylist()], np.int64)
+
+    scored = text_scores.score_texts(_documents(spark, root), lambda doc_ids: fold(doc_ids) != 1)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")

@@ -234,30 +234,33 @@ def _groups(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray,
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and `kept`, the remaining bytes, of every document.
+    """doc_id, n_bytes, n_removed, n_spans and `text`, what remains of it, for every document.
 
     Null texts count as empty.  Documents with a null doc_id come after all
-    others; documents with equal doc_ids take nothing from each other.
+    others; documents with equal doc_ids take nothing from each other.  Where
+    a cut falls inside a character, the rest of the character goes too.
     """
     def run(shard: Shard, removed: np.ndarray) -> pa.Array:
-        kept = np.concatenate([[0], np.cumsum(~removed)])[shard.offsets]
-        data = shard.data[~removed].tobytes()
-        return pa.array([data[a:b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())], pa.binary())
+        return pa.array([part.tobytes().decode("utf-8", "ignore") for part in _kept(shard, removed)], pa.string())
 
-    return _cut(docs, run, "kept binary")
+    return _cut(docs, run, "text string")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
-    """As `remove_repeats`, with the SHA-256 of the remaining bytes in their place."""
+    """As `remove_repeats`, with the SHA-256 of the remaining bytes in place of the text."""
     def run(shard: Shard, removed: np.ndarray) -> pa.Array:
-        kept = np.concatenate([[0], np.cumsum(~removed)])[shard.offsets]
-        data = memoryview(shard.data[~removed].tobytes())
-        return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())],
-                        pa.string())
+        return pa.array([hashlib.sha256(part).hexdigest() for part in _kept(shard, removed)], pa.string())
 
     return _cut(docs, run, "kept_sha256 string")
 
 
+def _kept(shard: Shard, removed: np.ndarray) -> Iterator[np.ndarray]:
+    """The remaining bytes of each document."""
+    data = shard.data[~removed]
+    ends = np.concatenate([[0], np.cumsum(~removed)])[shard.offsets].tolist()
+    return (data[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
+
 def _cut(docs: DataFrame, value, column: str) -> DataFrame:
     shards, buckets = find_repeats(docs)
 
