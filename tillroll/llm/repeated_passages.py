@@ -178,7 +178,14 @@ def _answer_runs(table: pa.Table) -> pa.Table:
         texts.append(np.frombuffer(data, np.uint8, offset=8 + 16 * n))
     size, doc, data = map(np.concatenate, (sizes, ids, texts))
     strings = size - LENGTH + 1
-    earlier = earliest_documents(data, size, doc) < np.repeat(doc, strings)
+    # Equal runs of several shards go into the arrays once.
+    ends = np.cumsum(size)
+    _, first, place = np.unique(hash_ranges(data, ends - size, ends), return_index=True, return_inverse=True)
+    least = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(least, place, doc)
+    found = earliest_documents(take_ranges(data, (ends - size)[first], size[first]), size[first], least)
+    from_run = np.cumsum(strings[first]) - strings[first]
+    earlier = take_ranges(found, from_run[place], strings) < np.repeat(doc, strings)
     per_shard = np.add.reduceat(strings, np.cumsum(counts) - counts)
     bits = [np.packbits(part).tobytes() for part in np.split(earlier, np.cumsum(per_shard)[:-1])]
     return pa.table({"shard": table["shard"], "bucket": table["bucket"], "payload": pa.array(bits, pa.binary())})

@@ -18,7 +18,8 @@ def suffix_array(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
     Positions are first ranked by four bytes.  Each step doubles the length
     that is ranked: a rank is refined by the rank of the position that far
-    on.  Positions whose rank is theirs alone take no further part.
+    on.  Positions whose rank is theirs alone, or whose whole rest has been
+    compared, take no further part.
     """
     n = len(data)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)  # bytes to the string's end
@@ -34,10 +35,9 @@ def suffix_array(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     lengths = np.diff(np.append(first, n))
     rank[at] = np.repeat(first, lengths)
     order = at
-    active = at[np.repeat(lengths, lengths) > 1]
     done = 4
-    longest = int(sizes.max(initial=0))
-    while len(active) and done < longest:
+    active = at[(np.repeat(lengths, lengths) > 1) & (left[at] >= done)]
+    while len(active):
         beyond = np.where(left[active] > done, rank[np.minimum(active + done, n)] + 1, 0)
         key = np.sort(rank[active].astype(np.uint64) << np.uint64(42) | beyond.astype(np.uint64) << _BITS
                       | active.astype(np.uint64))
@@ -49,8 +49,8 @@ def suffix_array(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         first = np.flatnonzero(np.diff(key >> _BITS, prepend=np.uint64(2**63)))
         lengths = np.diff(np.append(first, len(at)))
         rank[at] = np.repeat(slot[first], lengths)
-        active = at[np.repeat(lengths, lengths) > 1]
         done *= 2
+        active = at[(np.repeat(lengths, lengths) > 1) & (left[at] >= done)]
     return order
 
 
