@@ -107,3 +107,24 @@ def test_sessions_cross_midnight_for_a_hot_customer(spark):
             expected[e] = (seq, start)
             prev = ts
     assert got == expected
+
+
+def test_empty_table_keeps_its_columns_in_the_null_profile(spark):
+    from tillroll.operators.quality import column_null_profile
+
+    some = spark.createDataFrame([("a", "\n"), ("b", " "), ("c", None)], "id string, note string")
+    rows = {(r.table_name, r.column_name): tuple(r)[2:] for r in column_null_profile(
+        {"some": some, "none": some.limit(0)}).collect()}
+    assert rows[("some", "note")] == (3, 1, 2, 1)
+    assert rows[("none", "id")] == rows[("none", "note")] == (0, 0, 0, 0)
+
+
+def test_padded_store_positions_have_a_stock_cover(spark):
+    from tillroll.operators.inventory import store_stock_cover
+
+    latest = spark.createDataFrame(
+        [("I-1", "P-1", "\tStore", "S-1", 5), ("I-2", "P-1", "Store\u00a0", "S-2", 5), ("I-3", "P-1", "Warehouse", "W-1", 5)],
+        "inventory_id string, product_id string, location_type string, location_id string, quantity_available int")
+    items = spark.createDataFrame([], "order_item_id string, order_id string, product_id string, quantity int")
+    orders = spark.createDataFrame([], "order_id string, store_id string, order_date date")
+    assert {r.inventory_id for r in store_stock_cover(latest, items, orders).collect()} == {"I-1", "I-2"}

@@ -122,6 +122,38 @@ def test_month_reload_replaces_one_partition(spark, tmp_path):
     assert back.where(F.col("order_year").isNull()).count() == fact.where(F.col("order_year").isNull()).count()
 
 
+def test_month_reload_clears_months_without_orders(spark, tmp_path):
+    fact = runners.fact_orders(spark, data_root("sf0.01"))
+    path = str(tmp_path / "fact")
+    incremental.load_order_months(fact, path)
+    emptied = F.col("order_year").isNull() | ((F.col("order_year") == 2023) & (F.col("order_month") == 5))
+    left = fact.where(~F.coalesce(emptied, F.lit(False)))
+    incremental.reload_month(left, path, 2023, 5)
+    incremental.reload_month(left, path, None, None)
+    assert_same_rows(incremental.read_order_months(spark, path, fact.schema).collect(), left.collect())
+
+
+def test_table_write_survives_files_of_a_stopped_run(spark, tmp_path):
+    db = _db(spark, tmp_path, "stopped")
+    stores = read_raw(spark, data_root("sf0.001"), "stores")
+    location = spark.sql(f"DESCRIBE DATABASE {db}").where("info_name = 'Location'").first()["info_value"]
+    stores.limit(1).write.parquet(f"{location}/stores")  # files that no table knows
+    for _ in range(2):
+        write_managed_table(stores, "stores", db)
+        assert_same_rows(spark.table(f"{db}.stores").collect(), stores.collect())
+
+
+def test_stopped_stock_replacement_is_finished_by_the_next_run(spark, tmp_path):
+    db = _db(spark, tmp_path, "stopped_stock")
+    inv = read_raw(spark, data_root("odd"), "inventory")
+    incremental.upsert_inventory(spark, "current", inv, db)
+    before = spark.table(f"{db}.current").collect()
+    # The state between dropping the old table and renaming the new one.
+    spark.sql(f"ALTER TABLE {db}.current RENAME TO {db}.current__staged_1")
+    incremental.upsert_inventory(spark, "current", inv.limit(0), db)
+    assert_same_rows(spark.table(f"{db}.current").collect(), before)
+
+
 def test_inventory_upsert_is_order_and_batch_independent(spark, tmp_path):
     db = _db(spark, tmp_path, "stock")
     inv = read_raw(spark, data_root("odd"), "inventory")
@@ -149,7 +181,9 @@ def test_layer_jobs_end_to_end_and_rerun(spark, tmp_path):
         assert first[("raw", RAW_TABLE_NAMES[t])] == read_raw(spark, root, t).count()
     counts = {r.table_name: r.row_count for r in runners.table_counts(spark, root).collect()}
     assert {n: first[("star", n)] for n in counts} == counts
+    assert os.path.isfile(args["report_path"])
     report = [r.value for r in spark.read.text(args["report_path"]).collect()]
+    assert not any("| nu" in x for x in report)
     assert report[0].startswith("# ") and sum(1 for x in report if x.startswith("## ")) == 7
     kpi = read_parquet(spark, str(tmp_path / "kpi" / "revenue_per_region" / "data.parquet"))
     assert_same_rows(kpi.collect(), runners.revenue_per_region(spark, root).collect())

@@ -81,14 +81,12 @@ def test_forecast_matches_brute_force_fit(spark):
     raw = RawTables(spark, root)
     got = forecast.monthly_demand_forecast(raw.order_items, raw.orders).toPandas().set_index("product_id")
     units = forecast.monthly_units(raw.order_items, raw.orders).toPandas()
-    last = units.month.max()
-    months = [(pd.Timestamp(last) - pd.DateOffset(months=11 - i)).date() for i in range(12)]
+    months = [m.date() for m in pd.date_range(units.month.min(), units.month.max(), freq="MS")]
+    assert set(got.index) == set(units.product_id)
     for product, g in units.groupby("product_id"):
         series = g.set_index("month").units.reindex(months, fill_value=0.0).to_numpy()
-        if series.sum() == 0 and product not in got.index:
-            continue
-        slope, intercept = np.polyfit(np.arange(12), series, 1)
-        assert np.isclose(got.loc[product, "forecast_units"], max(0.0, intercept + slope * 12), atol=1e-6)
+        slope, intercept = np.polyfit(np.arange(len(months)), series, 1)
+        assert np.isclose(got.loc[product, "forecast_units"], max(0.0, intercept + slope * len(months)), atol=1e-6)
         assert np.isclose(got.loc[product, "trend_per_month"], slope, atol=1e-6)
 
 

@@ -23,6 +23,11 @@ def trim_spaces(c) -> Column:
     return F.trim(_col(c), F.lit(SPACE))
 
 
+def trim_white(c) -> Column:
+    """Strip leading and trailing spaces, tabs and no-break spaces, to recognise a padded code."""
+    return F.trim(_col(c), F.lit(SPACE + TAB + NO_BREAK_SPACE))
+
+
 def lower_trim(c) -> Column:
     """Space-trimmed and lower-cased text, the form used to compare statuses and types."""
     return F.lower(trim_spaces(c))
@@ -38,4 +43,4 @@ def active_flag(c) -> Column:
 
 def blank_text(c) -> Column:
     """True for non-NULL text made only of spaces, tabs and no-break spaces, or empty."""
-    return _col(c).rlike(f"^[ {TAB}{NO_BREAK_SPACE}]*$")
+    return _col(c).rlike(f"^[ {TAB}{NO_BREAK_SPACE}]*\\z")

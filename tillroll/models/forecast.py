@@ -2,10 +2,10 @@
 
 Units sold per (product, month) come from the order lines (each line and
 each order counted once).  For each product a least-squares line is fitted
-to the last 12 months before the forecast month, months without sales
-counting as 0, and extended one month ahead (never below 0).  The fit is
-closed-form sums over the product's months, so no calendar grid is built:
-the x sums of a full 12-month window are constants.
+to all months from the first sale of any product to the last, months without
+sales counting as 0, and extended one month ahead (never below 0).  The fit
+is closed-form sums over the product's months, so no calendar grid is built:
+the x sums of the full history are constants.
 """
 
 from __future__ import annotations
@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HISTORY_MONTHS = 12
-
 
 def monthly_units(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Units per (product_id, month) from distinct lines of dated orders."""
-    lines = order_items.dropDuplicates(["order_item_id"]).select("order_id", "product_id", "quantity")
-    dated = orders.select("order_id", "order_date").dropDuplicates(["order_id"]).where(F.col("order_date").isNotNull())
+    lines = order_items.select("order_item_id", "order_id", "product_id", "quantity").distinct()
+    dated = orders.select("order_id", "order_date").distinct().where(F.col("order_date").isNotNull())
     return (
         lines.where(F.col("product_id").isNotNull())
         .join(dated, "order_id")
@@ -28,10 +26,10 @@ def monthly_units(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_demand_forecast(order_items: DataFrame, orders: DataFrame, history: int = HISTORY_MONTHS) -> DataFrame:
-    """Per product: forecast_month, forecast_units and the history behind them."""
+def monthly_demand_forecast(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product ever sold: forecast_month, forecast_units and the history behind them."""
     units = monthly_units(order_items, orders)
-    last_month = units.agg(F.max("month")).first()[0]
+    first_month, last_month = units.agg(F.min("month"), F.max("month")).first()
     if last_month is None:
         schema = (
             "product_id string, forecast_month date, forecast_units double, trend_per_month double, "
@@ -39,10 +37,8 @@ def monthly_demand_forecast(order_items: DataFrame, orders: DataFrame, history:
         )
         return units.sparkSession.createDataFrame([], schema)
     target = F.add_months(F.lit(last_month), 1)
-    start = F.add_months(F.lit(last_month), -(history - 1))
-    window = units.where(F.col("month") >= start).withColumn(
-        "x", F.months_between("month", start).cast("double")
-    )
+    history = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
+    window = units.withColumn("x", F.months_between("month", F.lit(first_month)).cast("double"))
     n = float(history)
     sx = sum(range(history))
     sxx = sum(i * i for i in range(history))
@@ -52,7 +48,7 @@ def monthly_demand_forecast(order_items: DataFrame, orders: DataFrame, history:
         F.max(F.when(F.col("x") == history - 1, F.col("units"))).alias("last_units"),
         F.count(F.lit(1)).alias("months_with_sales"),
     )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(n * sxx - sx * sx)
+    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(max(n * sxx - sx * sx, 1.0))
     intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
     return fit.select(
         "product_id",

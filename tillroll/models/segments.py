@@ -54,9 +54,9 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best.cast("int")
 
 
-def _lloyd_polish(features: DataFrame, centers: list[list[float]], max_steps: int = 50) -> list[list[float]]:
+def _lloyd_polish(features: DataFrame, centers: list[list[float]], max_steps: int = 1000) -> list[list[float]]:
     """Repeat assign-and-average until centers stop moving, so every member's
-    segment has the nearest centroid of its final members."""
+    segment has the nearest centroid of its final members.  Fails if they never do."""
     for _ in range(max_steps):
         assigned = features.select(*FEATURES, _nearest(centers).alias("segment"))
         means = {
@@ -67,7 +67,7 @@ def _lloyd_polish(features: DataFrame, centers: list[list[float]], max_steps: in
         if all(math.isclose(a, b, rel_tol=0.0, abs_tol=1e-12) for u, c in zip(updated, centers) for a, b in zip(u, c)):
             return updated
         centers = updated
-    return centers
+    raise RuntimeError(f"segment centres still move after {max_steps} steps")
 
 
 def customer_segments_kmeans(orders: DataFrame, k: int = SEGMENTS, seed: int = 7) -> DataFrame:

@@ -18,7 +18,7 @@ SESSION_GAP_SECONDS = 30 * 60
 def events_once(clickstream: DataFrame, *columns: str) -> DataFrame:
     """One row per event_id, restricted to `columns` (event_id always included)."""
     cols = list(dict.fromkeys(["event_id", *columns]))
-    return clickstream.select(*cols).dropDuplicates(["event_id"])
+    return clickstream.select(*cols).distinct()
 
 
 def _is_type(name: str):
@@ -88,33 +88,25 @@ def conversion_funnel(clickstream: DataFrame) -> DataFrame:
 def referrer_conversion(clickstream: DataFrame) -> DataFrame:
     """Sessions, purchasing sessions, conversion rate and known customers per traffic source."""
     once = events_once(clickstream, "session_id", "customer_id", "event_type", "referrer_source")
-    sessions = once.groupBy("session_id").agg(
-        F.min(lower_trim("referrer_source")).alias("referrer"),
-        F.max(_is_type("purchase")).alias("_p"),
-    )
-    per_referrer = sessions.groupBy("referrer").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("_p").alias("purchasing_sessions")
+    # One row per session and customer; a session's source and purchase come from all of its rows.
+    pairs = once.groupBy("session_id", "customer_id").agg(
+        F.min(lower_trim("referrer_source")).alias("_r"), F.max(_is_type("purchase")).alias("_p")
     )
-    visitors = (
-        once.where(F.col("customer_id").isNotNull())
-        .select("session_id", "customer_id")
-        .distinct()
-        .join(sessions.select("session_id", "referrer"), "session_id")
-        .select("referrer", "customer_id")
-        .distinct()
-        .groupBy("referrer")
-        .agg(F.count(F.lit(1)).alias("known_customers"))
-    )
-    return (
-        per_referrer.join(visitors, per_referrer["referrer"].eqNullSafe(visitors["referrer"]), "left")
-        .select(
-            per_referrer["referrer"],
-            "sessions",
-            "purchasing_sessions",
-            (F.col("purchasing_sessions") / F.col("sessions")).alias("conversion_rate"),
-            F.coalesce("known_customers", F.lit(0)).cast("bigint").alias("known_customers"),
-        )
+    session = Window.partitionBy("session_id")
+    first = F.row_number().over(session.orderBy("customer_id")) == 1
+    visits = pairs.select(
+        "customer_id",
+        F.min("_r").over(session).alias("referrer"),
+        first.cast("int").alias("s"),
+        (first & F.max("_p").over(session)).cast("int").alias("p"),
     )
+    per_customer = visits.groupBy("referrer", "customer_id").agg(F.sum("s").alias("s"), F.sum("p").alias("p"))
+    return per_customer.groupBy("referrer").agg(
+        F.sum("s").alias("sessions"),
+        F.sum("p").alias("purchasing_sessions"),
+        (F.sum("p") / F.sum("s")).alias("conversion_rate"),
+        F.count("customer_id").alias("known_customers"),
+    ).where("sessions > 0")
 
 
 def product_view_to_purchase(clickstream: DataFrame, fact_order_items: DataFrame) -> DataFrame:

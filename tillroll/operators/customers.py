@@ -21,7 +21,7 @@ RFM_AS_OF = dt.date(2025, 1, 1)
 def orders_once(orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order_id, restricted to `columns` (order_id always included)."""
     cols = list(dict.fromkeys(["order_id", *columns]))
-    return orders.select(*cols).dropDuplicates(["order_id"])
+    return orders.select(*cols).distinct()
 
 
 def customer_rfm(orders: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:

@@ -105,7 +105,7 @@ def distinct_events(clickstream: DataFrame) -> DataFrame:
     Rows sharing an event_id are copies of one delivery, so any survivor is
     the same row; dropDuplicates keeps one per key with a partial aggregate.
     """
-    return fact_clickstream(clickstream.dropDuplicates(["event_id"]))
+    return fact_clickstream(clickstream.distinct())
 
 
 # DuckDB statements over the raw tables giving each fact.

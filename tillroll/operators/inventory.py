@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import trim_spaces
+from tillroll.functions.text import trim_spaces, trim_white
 
 SNAPSHOT_COLUMNS = [
     "inventory_id", "product_id", "location_type", "location_id", "quantity_available",
@@ -145,11 +145,11 @@ def store_stock_cover(
     """
     dated = (
         orders.select("order_id", "store_id", "order_date")
-        .dropDuplicates(["order_id"])
+        .distinct()
         .where(F.col("order_date").isNotNull() & F.col("store_id").isNotNull())
     )
     last_day = dated.agg(F.max("order_date")).first()[0]
-    stock = latest.where(F.col("location_type") == "Store").select(
+    stock = latest.where(trim_white("location_type") == "Store").select(
         F.col("location_id").alias("store_id"), "product_id", "inventory_id", "quantity_available"
     )
     if last_day is None:
@@ -157,8 +157,7 @@ def store_stock_cover(
     else:
         recent = dated.where(F.col("order_date") > F.date_sub(F.lit(last_day), window_days))
         sold = (
-            order_items.dropDuplicates(["order_item_id"])
-            .select("order_id", "product_id", "quantity")
+            order_items.select("order_item_id", "order_id", "product_id", "quantity").distinct()
             .join(recent.select("order_id", "store_id"), "order_id")
             .groupBy("store_id", "product_id")
             .agg(F.sum("quantity").cast("bigint").alias("units"))
@@ -188,7 +187,7 @@ SELECT l.inventory_id, l.location_id AS store_id, l.product_id, l.quantity_avail
        coalesce(s.units, 0) AS units_last_30_days, coalesce(s.units, 0) / 30.0 AS daily_units,
        CASE WHEN coalesce(s.units, 0) > 0 THEN l.quantity_available / (s.units / 30.0) END AS days_of_cover
 FROM latest l LEFT JOIN sold s ON l.location_id = s.store_id AND l.product_id = s.product_id
-WHERE l.location_type = 'Store'
+WHERE trim(l.location_type, ' ' || chr(9) || chr(160)) = 'Store'
 """
 
 
@@ -207,18 +206,17 @@ def inventory_turnover_by_store_category(
     categories = dim_products.select("product_id", "category")
     stock = (
         clean_snapshots(inventory)
-        .where(F.col("location_type") == "Store")
+        .where(trim_white("location_type") == "Store")
         .distinct()
         .join(categories, "product_id", "left")
         .groupBy(F.col("location_id").alias("_st_store"), F.col("category").alias("_st_category"))
         .agg(F.avg("quantity_available").alias("avg_units_on_hand"))
     )
     store_orders = (
-        orders.select("order_id", "store_id").dropDuplicates(["order_id"]).where(F.col("store_id").isNotNull())
+        orders.select("order_id", "store_id").distinct().where(F.col("store_id").isNotNull())
     )
     sold = (
-        order_items.dropDuplicates(["order_item_id"])
-        .select("order_id", "product_id", "quantity")
+        order_items.select("order_item_id", "order_id", "product_id", "quantity").distinct()
         .join(store_orders, "order_id")
         .join(categories, "product_id", "left")
         .groupBy(F.col("store_id").alias("_so_store"), F.col("category").alias("_so_category"))
@@ -245,7 +243,7 @@ snap AS (SELECT DISTINCT inventory_id, product_id, trim(location_type, ' ') AS l
                 quantity_available, reorder_level, last_updated FROM inventory),
 stock AS (SELECT s.location_id AS store_id, p.category, avg(s.quantity_available) AS avg_units_on_hand
           FROM snap s LEFT JOIN dim_products p ON s.product_id = p.product_id
-          WHERE s.location_type = 'Store' GROUP BY 1, 2),
+          WHERE trim(s.location_type, ' ' || chr(9) || chr(160)) = 'Store' GROUP BY 1, 2),
 o AS (SELECT * FROM retail_orders WHERE store_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp) = 1),
 i AS (SELECT * FROM order_items QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY order_id) = 1),

@@ -6,7 +6,7 @@ statuses are compared trimmed and lower-cased ('Success ' is a success).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import lower_trim
@@ -16,7 +16,7 @@ from tillroll.operators.customers import orders_once
 def payments_once(payments: DataFrame, *columns: str) -> DataFrame:
     """One row per payment_id, restricted to `columns` (payment_id always included)."""
     cols = list(dict.fromkeys(["payment_id", *columns]))
-    return payments.select(*cols).dropDuplicates(["payment_id"])
+    return payments.select(*cols).distinct()
 
 
 def is_failed(status="payment_status"):
@@ -30,24 +30,20 @@ def is_success(status="payment_status"):
 def payment_failure_reasons(payments: DataFrame) -> DataFrame:
     """Failed attempts per (method, reason) with the method's overall failure rate."""
     once = payments_once(payments, "payment_method", "payment_status", "failure_reason")
-    per_reason = (
-        once.where(is_failed())
-        .groupBy("payment_method", "failure_reason")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    per_method = once.groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("method_attempts"),
-        F.count_if(is_failed()).alias("_method_failures"),
-    )
-    joined = per_reason.join(
-        per_method, per_reason["payment_method"].eqNullSafe(per_method["payment_method"])
-    )
-    return joined.select(
-        per_reason["payment_method"],
-        "failure_reason",
-        "failures",
-        "method_attempts",
-        (F.col("_method_failures") / F.col("method_attempts")).alias("method_failure_rate"),
+    counts = once.groupBy("payment_method", "failure_reason", is_failed().alias("failed")).agg(F.count(F.lit(1)).alias("n"))
+    method = Window.partitionBy("payment_method")
+    failed = F.when(F.col("failed"), F.col("n"))
+    return (
+        counts.withColumn("method_attempts", F.sum("n").over(method))
+        .withColumn("_method_failures", F.sum(failed).over(method))
+        .where("failed")
+        .select(
+            "payment_method",
+            "failure_reason",
+            F.col("n").alias("failures"),
+            "method_attempts",
+            (F.col("_method_failures") / F.col("method_attempts")).alias("method_failure_rate"),
+        )
     )
 
 

@@ -77,6 +77,10 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     per_value = cells.groupBy("table_name", "column_name", "is_string", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
+    # Every column starts with a count of zero, so that an empty table has its rows too.
+    columns = [(t, f.name, isinstance(f.dataType, StringType), None, 0) for t in tables for f in tables[t].schema.fields]
+    per_value = per_value.unionByName(cells.sparkSession.createDataFrame(
+        columns, "table_name string, column_name string, is_string boolean, value string, n bigint"))
     return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),

@@ -21,7 +21,7 @@ def _cell(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, (DoubleType, FloatType)):
-        text = F.format_string("%.2f", c)
+        text = F.when(c.isNotNull(), F.format_string("%.2f", c))
     else:
         text = F.regexp_replace(c.cast("string"), r"\|", r"\\|")
     return F.coalesce(text, F.lit(""))
@@ -59,5 +59,15 @@ def render_report(sections: Sequence[tuple[str, DataFrame, Sequence[Column]]]) -
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report lines, in order, as one text file under folder `path`."""
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    """Write the report lines, in order, as one plain UTF-8 file, replacing an earlier one.
+
+    The report holds small summaries, so its lines pass through the driver.
+    """
+    text = "".join(f"{r.line}\n" for r in lines.orderBy("line_no").toLocalIterator())
+    jvm = lines.sparkSession._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(lines.sparkSession._jsparkSession.sessionState().newHadoopConf()).create(target, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

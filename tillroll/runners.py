@@ -368,7 +368,10 @@ def fact_orders_month_reload(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'fact_orders_month_reload')}/fact_orders"
     fact = _star(spark, root).fact_orders
     incremental.load_order_months(fact, path)
-    incremental.load_order_months(fact, path)
+    months = fact.select(*incremental.MONTH_PARTITIONS).distinct()
+    latest = months.orderBy(F.desc_nulls_last("order_year"), F.desc("order_month")).first()
+    for year, month in {tuple(latest or (None, None)), (None, None)}:
+        incremental.reload_month(fact, path, year, month)
     return incremental.read_order_months(spark, path, fact.schema)
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Between a table's name and the mark of one write, in the name of its staged table.
+_STAGED = "__staged_"
+
+
 class MissingTablesError(RuntimeError):
     """Raised when tables a job needs are absent; names every missing table."""
 
@@ -53,8 +58,38 @@ def scan_tables(spark: SparkSession, names: Sequence[str], database: str | None
 
 
 def write_managed_table(df: DataFrame, name: str, database: str | None = None) -> None:
-    """Create or replace a managed table, schema included."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(database, name))
+    """Create or replace a managed table, schema included.
+
+    The rows are first written to a staged table of their own, which then
+    takes the name.  A stopped write thus leaves the old table as it was, and
+    `df` may read the table that it replaces.
+    """
+    spark = df.sparkSession
+    staged = f"{name}{_STAGED}{uuid.uuid4().hex}"
+    df.write.format("parquet").saveAsTable(qualified(database, staged))
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+    _take_name(spark, staged, name, database)
+
+
+def recover_table(spark: SparkSession, name: str, database: str | None = None) -> None:
+    """Finish a replacement that was stopped after its rows were staged and the old table dropped."""
+    if spark.catalog.tableExists(qualified(database, name)):
+        return
+    staged = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(f"{name}{_STAGED}".lower())]
+    if len(staged) == 1:
+        _take_name(spark, staged[0], name, database)
+
+
+def _take_name(spark: SparkSession, staged: str, name: str, database: str | None) -> None:
+    """Rename a staged table; files that the catalog does not know are set aside beside it, never deleted."""
+    location = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}") \
+        .where("info_name = 'Location'").first()["info_value"]
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{location}/{name}")
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(folder):
+        files.rename(folder, jvm.org.apache.hadoop.fs.Path(f"{location}/{name}__left_{uuid.uuid4().hex}"))
+    spark.sql(f"ALTER TABLE {qualified(database, staged)} RENAME TO {qualified(database, name)}")
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> str:

@@ -36,5 +36,8 @@ def stream_raw(
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger to drain its input."""
     query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows came later than the watermark allows and are missing from the result")
     if query.exception() is not None:
         raise query.exception()
