@@ -37,7 +37,9 @@ NO_MERGE = np.int32(2**31 - 1)
 # costs up to n rounds over n columns, so longer ones merge through a heap.
 MATRIX_WIDTH = 256
 # Pieces that a worker remembers before it starts afresh, to bound its memory.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 800_000
+# Text encoded at a time: in longer stretches more pieces are the same.
+ENCODED_BYTES = 12 << 20
 
 
 class PairTable:
@@ -275,7 +277,7 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Every document's token ids: doc_id, ids.  Null and empty texts have no ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             ids, counts = byte_pair_encoder(rank_file).encode(batch.column("text"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -291,7 +293,7 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pair_encoder(rank_file)
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             ids, counts = encoder.encode(batch.column("text"))
             data, sizes = encoder.decode(ids, counts)
             yield pa.RecordBatch.from_arrays(

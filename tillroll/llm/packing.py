@@ -24,6 +24,8 @@ from tillroll.llm.word_tokens import word_tokenizer
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 # What each sequence costs besides its length, in tokens.
 SEQUENCE_COST = 16
+# Words that a worker remembers the tokens of while it counts.
+REMEMBERED_WORDS = 400_000
 # Documents packed together in one task.
 GROUP_DOCUMENTS = 20_000
 
@@ -32,7 +34,7 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id and the tokens of every whole text, with one end token; a null text holds only that."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts = word_tokenizer(definition).count(batch.column("text")) + 1
+            counts = word_tokenizer(definition, REMEMBERED_WORDS).count(batch.column("text")) + 1
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts)], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \

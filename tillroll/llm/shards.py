@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import keep
 from tillroll.llm.text import slices, text_bytes
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 ANSWER_SCHEMA = "shard long, bucket long, payload binary"
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import simple8b
 from tillroll.llm.text import slices
-from tillroll.llm.word_tokens import word_tokenizer
+from tillroll.llm.word_tokens import ENCODED_BYTES, word_tokenizer
 
 SEGMENT_SCHEMA = (
     "part long, segment long, doc_ids array<long>, lengths binary, n_ids long, words binary, block_starts binary"
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = word_tokenizer(definition), TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, ENCODED_BYTES)):
             ids, lengths = tokenizer.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             lengths += 1

@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from tillroll.llm.text import Words, split_words, take_ranges, to_strings
 
 # Words that a worker remembers before it starts afresh, to bound its memory.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_000_000
+# Text encoded at a time: in longer stretches more words are the same.
+ENCODED_BYTES = 12 << 20
 
 
 class WordTokenizer:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -55,7 +58,7 @@ class WordTokenizer:
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         words = to_strings(distinct)
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self._forget()
         plain = pc.match_substring_regex(distinct, "^[a-z]+$").to_pylist()
         for tokenizer, own in ((self.plain, True), (self.tokenizer, False)):
@@ -83,9 +86,9 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """The tokenizer for a definition in JSON, kept between a worker's tasks."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, remembered)
 
 
 def read_definition(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.json") -> str:
