@@ -40,11 +40,14 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; n_chars follows the text."""
-    left = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left"))
-    text = F.coalesce("left", "text")
-    joined = docs.join(left, "doc_id", "left")
-    return joined.withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length(text))) \
-        .withColumn("text", text).select(docs.columns)
+    name = "left"
+    while name in docs.columns:
+        name += "_"
+    left = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias(name))
+    cut = F.col(name).isNotNull()
+    return docs.join(left, "doc_id", "left").select(*(
+        F.when(cut, F.length(name)).otherwise(F.col(c)).alias(c) if c == "n_chars"
+        else F.coalesce(name, c).alias(c) if c == "text" else F.col(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
