@@ -59,7 +59,7 @@ class ByteNetwork:
         """States at every byte of words of one length, of shape (length, words, hidden)."""
         length = words.shape[1]
         out = np.zeros((length, len(words), self.hidden), self.weights["out"].dtype)
-        h = out[0]
+        h = np.zeros_like(out[0])
         for t in range(length) if d == "f" else range(length - 1, -1, -1):
             out[t], kept = self._step(d, words[:, t], h)
             h = out[t]
