@@ -45,7 +45,7 @@ def spark():
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "payment_messages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck_for
 from tillroll import runners
-from tillroll.operators import baskets, clickstream, customers, inventory, payments, quality, sales
+from tillroll.operators import baskets, clickstream, customers, inventory, marketing, payments, profiles, quality, sales
 
 CASES = [
     ("customer_rfm", customers.CUSTOMER_RFM_SQL),
@@ -47,6 +47,12 @@ CASES = [
     ("store_stock_cover", inventory.STORE_STOCK_COVER_SQL),
     ("basket_size_distribution", baskets.BASKET_SIZE_DISTRIBUTION_SQL),
     ("customer_churn_risk", customers.CUSTOMER_CHURN_RISK_SQL),
+    ("search_term_report", marketing.SEARCH_TERM_REPORT_SQL),
+    ("campaign_attribution", marketing.CAMPAIGN_ATTRIBUTION_SQL),
+    ("customer_360", profiles.CUSTOMER_360_SQL),
+    ("customer_identity_groups", profiles.CUSTOMER_IDENTITY_GROUPS_SQL),
+    ("payment_arrival_delay", payments.PAYMENT_ARRIVAL_DELAY_SQL),
+    ("stockout_history", inventory.STOCKOUT_HISTORY_SQL),
     ("inventory_turnover_by_store_category", inventory.INVENTORY_TURNOVER_BY_STORE_CATEGORY_SQL),
 ]
 

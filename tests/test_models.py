@@ -115,3 +115,24 @@ def test_recommendations_find_later_purchases(spark):
     products = raw.products.select("product_id").distinct().count()
     hit_rate = hits / scored.count()
     assert hit_rate > 5 * (10 / products)
+
+
+def test_repeat_purchases_rank_no_worse_than_order_counts(spark):
+    root = data_root("sf0.1")
+    scored = runners.repeat_purchase_model(spark, root).toPandas().set_index("customer_id")["order_probability"]
+    orders = duck_for(root).execute(
+        "SELECT customer_id, count(DISTINCT order_id) FILTER (WHERE order_date < DATE '2024-10-01') AS n, "
+        "max(order_date) >= DATE '2024-10-01' AS again FROM retail_orders "
+        "WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1 HAVING n > 0"
+    ).df().set_index("customer_id")
+    assert scored.index.is_unique and set(scored.index) == set(orders.index)
+    again = orders["again"].astype(bool)
+
+    def area(score):
+        ranks = score.rank()
+        positives = again.sum()
+        return (ranks[again].sum() - positives * (positives + 1) / 2) / (positives * (len(again) - positives))
+
+    scored = scored.reindex(orders.index)
+    assert area(scored) >= area(orders["n"]), (area(scored), area(orders["n"]))
+    assert abs(scored.mean() - again.mean()) <= 0.05, (scored.mean(), again.mean())

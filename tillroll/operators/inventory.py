@@ -10,11 +10,18 @@ table, and reapplying them changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import SECONDS_PER_DAY
+from tillroll.functions.sequences import with_previous
 from tillroll.functions.text import trim_spaces, trim_white
 
+# Stock histories are measured up to this instant.
+STOCK_HISTORY_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
 SNAPSHOT_COLUMNS = [
     "inventory_id", "product_id", "location_type", "location_id", "quantity_available",
     "reorder_level", "last_updated",
@@ -95,6 +102,39 @@ def inventory_value_by_location(latest: DataFrame, dim_products: DataFrame) -> D
     )
 
 
+def stockout_history(inventory: DataFrame, as_of: dt.datetime = STOCK_HISTORY_END) -> DataFrame:
+    """How often and how long each position was sold out between its first snapshot and `as_of`.
+
+    A quantity holds until the next snapshot.  Snapshots without time or
+    quantity are left out; of those at the same time the smallest quantity holds.
+    """
+    end = int(as_of.timestamp()) * 1_000_000
+    states = (
+        inventory.select("inventory_id", F.unix_micros("last_updated").alias("t"), "quantity_available")
+        .where((F.col("t") < end) & F.col("quantity_available").isNotNull())
+        .groupBy("inventory_id", "t").agg((F.min("quantity_available") <= 0).alias("out"))
+        .withColumn("day", F.floor(F.col("t") / F.lit(SECONDS_PER_DAY * 1_000_000)))
+    )
+    steps = with_previous(states, "inventory_id", "day", ["t"], ["t", "out"])
+    was_out = F.coalesce("prev_out", F.lit(False))
+    per_position = steps.groupBy("inventory_id").agg(
+        F.count_if(F.col("out") & ~was_out).alias("stockouts"),
+        F.coalesce(F.sum(F.when(was_out, F.col("t") - F.col("prev_t"))), F.lit(0)).alias("ended"),
+        F.min("t").alias("first"),
+        F.max(F.struct("t", "out")).alias("last"),
+    )
+    sold_out = F.col("ended") + F.when(F.col("last.out"), F.lit(end) - F.col("last.t")).otherwise(0)
+    observed = F.lit(end) - F.col("first")
+    day = F.lit(SECONDS_PER_DAY * 1_000_000)
+    return per_position.select(
+        "inventory_id", "stockouts",
+        (sold_out / day).alias("sold_out_days"),
+        (observed / day).alias("observed_days"),
+        (sold_out / observed).alias("sold_out_share"),
+        F.col("last.out").alias("sold_out_now"),
+    )
+
+
 # DuckDB statements over the raw tables for the inventory views.
 INVENTORY_LATEST_SNAPSHOT_SQL = """
 SELECT inventory_id, product_id, trim(location_type, ' ') AS location_type, location_id,
@@ -260,3 +300,15 @@ FROM stock st FULL JOIN sold so
 
 
 INVENTORY_TURNOVER_BY_STORE_CATEGORY_SQL = _turnover_sql()
+
+STOCKOUT_HISTORY_SQL = """
+WITH s AS (SELECT inventory_id, epoch(last_updated) AS t, min(quantity_available) <= 0 AS out FROM inventory
+           WHERE quantity_available IS NOT NULL AND last_updated < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY ALL),
+n AS (SELECT *, coalesce(lead(t) OVER w, epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00')) - t AS held,
+             out AND NOT coalesce(lag(out) OVER w, false) AS starts, lead(t) OVER w IS NULL AS newest
+      FROM s WINDOW w AS (PARTITION BY inventory_id ORDER BY t))
+SELECT inventory_id, count(*) FILTER (WHERE starts) AS stockouts,
+       coalesce(sum(held) FILTER (WHERE out), 0) / 86400 AS sold_out_days, sum(held) / 86400 AS observed_days,
+       coalesce(sum(held) FILTER (WHERE out), 0) / sum(held) AS sold_out_share, bool_or(out AND newest) AS sold_out_now
+FROM n GROUP BY inventory_id
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import SECONDS_PER_DAY
 from tillroll.functions.text import lower_trim
 from tillroll.operators.customers import orders_once
 
@@ -50,34 +51,18 @@ def payment_failure_reasons(payments: DataFrame) -> DataFrame:
 def payment_retry_attempts(payments: DataFrame) -> DataFrame:
     """How many attempts orders needed before the first success.
 
-    Attempts are ordered by payment_timestamp (NULL last), then payment_id.
-    The first success per order is found by an aggregate, and its position is
-    one plus the order's attempts ranked before it: no per-order window, so an
-    order with very many attempts still splits across tasks.
+    Attempts are ordered by payment_timestamp (NULL last), then payment_id,
+    and ranked by one window per order.  Only an order's first success is
+    counted; an order without one counts under NULL.
     """
     once = payments_once(payments, "order_id", "payment_status", "payment_timestamp", "amount_paid")
-    rank_key = F.struct(
-        F.col("payment_timestamp").isNull().alias("ts_null"),
-        F.col("payment_timestamp").alias("ts"),
-        F.col("payment_id").alias("id"),
-    )
-    attempts = once.select("order_id", rank_key.alias("k"), is_success().alias("ok"), "amount_paid")
-    first_ok = attempts.groupBy("order_id").agg(
-        F.min(F.when(F.col("ok"), F.struct(F.col("k").alias("k"), F.col("amount_paid").alias("amount")))).alias("first")
-    )
-    positions = (
-        attempts.select("order_id", F.col("k").alias("attempt_k"))
-        .join(first_ok, "order_id")
-        .groupBy("order_id")
-        .agg(
-            F.first("first", ignorenulls=True).alias("first"),
-            F.count_if(F.col("attempt_k") < F.col("first.k")).alias("before"),
-        )
-    )
-    per_order = positions.select(
-        F.when(F.col("first").isNotNull(), (F.col("before") + 1).cast("int")).alias("attempts_to_success"),
-        F.col("first.amount").alias("amount"),
+    in_order = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("payment_timestamp"), "payment_id")
+    ranked = once.where("order_id IS NOT NULL").select(
+        "order_id", "amount_paid", F.row_number().over(in_order).alias("position"), is_success().alias("ok")
     )
+    per_order = ranked.groupBy("order_id").agg(
+        F.min(F.when(F.col("ok"), F.struct("position", F.col("amount_paid").alias("amount")))).alias("first")
+    ).select(F.col("first.position").alias("attempts_to_success"), F.col("first.amount").alias("amount"))
     return per_order.groupBy("attempts_to_success").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
     )
@@ -117,6 +102,34 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_arrival_delay(payments: DataFrame, messages: DataFrame) -> DataFrame:
+    """Payments per method and delay between the payment and the first message about it.
+
+    `messages` logs deliveries (message_id, payment_id, received_at); rows
+    repeating a message_id are copies.  Payments without either time are in
+    the band 'unknown'.
+    """
+    arrivals = messages.select("message_id", "payment_id", "received_at").distinct().groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("received_at").alias("arrived")
+    )
+    once = payments_once(payments, "payment_method", "payment_timestamp", "amount_paid")
+    delay = F.col("delay")
+    band = F.when(delay.isNull(), "unknown").when(delay < 3600, "under 1 hour")
+    for days, name in ((1, "under 1 day"), (2, "under 2 days"), (3, "under 3 days")):
+        band = band.when(delay < days * SECONDS_PER_DAY, name)
+    return (
+        once.join(arrivals, "payment_id", "left")
+        .withColumn("delay", F.unix_seconds("arrived") - F.unix_seconds("payment_timestamp"))
+        .groupBy("payment_method", band.otherwise("3 days or more").alias("delay_band"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount_paid").alias("amount"),
+            F.count_if(F.col("messages") > 1).alias("redelivered"),
+            F.max("delay").alias("longest_delay_seconds"),
+        )
+    )
+
+
 _PAYMENTS_ONCE = (
     "payments_once AS (SELECT * FROM payments "
     "QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY payment_timestamp) = 1)"
@@ -165,3 +178,16 @@ SELECT order_id, total_amount, attempts, paid, round(total_amount - paid, 2) AS
             WHEN round(total_amount - paid, 2) < 0 THEN 'overpaid' ELSE 'paid' END AS state
 FROM j
 """
+
+PAYMENT_ARRIVAL_DELAY_SQL = f"""
+WITH {_PAYMENTS_ONCE},
+m AS (SELECT payment_id, count(DISTINCT message_id) AS n, min(received_at) AS arrived FROM payment_messages GROUP BY payment_id),
+d AS (SELECT p.*, n, CAST(epoch(arrived) - epoch(payment_timestamp) AS BIGINT) AS delay
+      FROM payments_once p LEFT JOIN m USING (payment_id))
+SELECT payment_method, CASE WHEN delay IS NULL THEN 'unknown' WHEN delay < 3600 THEN 'under 1 hour'
+                            WHEN delay < 86400 THEN 'under 1 day' WHEN delay < 172800 THEN 'under 2 days'
+                            WHEN delay < 259200 THEN 'under 3 days' ELSE '3 days or more' END AS delay_band,
+       count(*) AS payments, sum(amount_paid) AS amount, count(*) FILTER (WHERE n > 1) AS redelivered,
+       max(delay) AS longest_delay_seconds
+FROM d GROUP BY 1, 2
+"""

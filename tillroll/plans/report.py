@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -71,3 +71,19 @@ def write_report(lines: DataFrame, path: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The data rows of a written report: table_no and row_no from 1, and cells as text.
+
+    The report is one small file, read as a whole to keep the order of its lines.
+    """
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("at", "line"))
+    so_far = Window.orderBy("at")
+    tables = lines.withColumn("table_no", F.count_if(F.col("line").startswith("## ")).over(so_far).cast("int"))
+    # Column names and separator are the first two lines of a table.
+    row_no = (F.row_number().over(Window.partitionBy("table_no").orderBy("at")) - 2).cast("int")
+    inner = F.expr("substring(line, 3, length(line) - 4)")
+    cells = F.transform(F.split(inner, r" \| ", -1), lambda c: F.replace(c, F.lit("\\|"), F.lit("|")))
+    return tables.where(F.col("line").startswith("| ")).select("table_no", row_no.alias("row_no"), cells.alias("cells")) \
+        .where("row_no > 0")

@@ -6,14 +6,19 @@ function reads what it needs from there and returns the lazy result.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, clickstream, dimensions, facts, inventory, kpis, quality, sales, summaries
+from tillroll.operators import (
+    approx, baskets, clickstream, dimensions, facts, inventory, kpis, marketing, profiles, quality, sales, summaries,
+)
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
-from tillroll.models import forecast, payment_failure, recommend, segments
-from tillroll.plans import incremental, jobs
+from tillroll.models import forecast, payment_failure, recommend, repeat_purchase, segments
+from tillroll.plans import export, incremental, jobs, report
 from tillroll.session import run_dir
 from tillroll.sources.catalog import create_database, scan_tables, write_managed_table
 from tillroll.sources.parquet import read_parquet, write_parquet
@@ -438,6 +443,11 @@ def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
     return payment_failure.payment_failure_model(raw.payments, raw.orders)
 
 
+def repeat_purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return repeat_purchase.repeat_purchase_model(raw.orders, raw.clickstream)
+
+
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return recommend.product_recommendations(s.raw.clickstream, s.fact_order_items)
@@ -477,3 +487,47 @@ def inventory_turnover_by_store_category(spark: SparkSession, root: str) -> Data
     return inventory.inventory_turnover_by_store_category(
         s.raw.inventory, s.raw.order_items, s.raw.orders, s.dim_products
     )
+
+
+# Marketing, profiles and exports ------------------------------------------------------------
+
+def search_term_report(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.search_term_report(RawTables(spark, root).clickstream)
+
+
+def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return marketing.campaign_attribution(raw.clickstream, raw.orders)
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return profiles.customer_360(
+        raw.customers, raw.orders, raw.order_items, raw.products, raw.payments, raw.clickstream
+    )
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.customer_identity_groups(RawTables(spark, root).customers)
+
+
+def payment_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    messages = read_parquet(spark, f"{root.rstrip('/')}/payment_messages.parquet")
+    return payments_ops.payment_arrival_delay(RawTables(spark, root).payments, messages)
+
+
+def stockout_history(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stockout_history(RawTables(spark, root).inventory)
+
+
+def pseudonymised_star_export(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens are keyed by the environment variable TILLROLL_EXPORT_SECRET, or by a new secret for this run."""
+    secret = os.environ.get("TILLROLL_EXPORT_SECRET", "").encode() or secrets.token_bytes(32)
+    folder = run_dir(spark, "pseudonymised_star_export")
+    return export.export_pseudonymised(_star(spark, root).tables(), folder, secret)
+
+
+def summary_report_file(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_dir(spark, 'summary_report_file')}/{jobs.REPORT_NAME}.md"
+    report.write_report(jobs.report_lines(_star(spark, root).tables()), path)
+    return report.read_report(spark, path)
