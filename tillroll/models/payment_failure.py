@@ -63,10 +63,10 @@ def _amount_band(amount):
 
 
 def failure_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -74,15 +74,18 @@ def failure_pipeline() -> Pipeline:
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_amount"], outputCol="features"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def payment_failure_model(payments: DataFrame, orders: DataFrame, cutoff: dt.date = TRAIN_BEFORE) -> DataFrame:
     """Failure probability for every attempt of an order dated on or after `cutoff`."""
     data = labelled_attempts(payments, orders)
-    train = data.where(F.col("order_date") < F.lit(cutoff))
+    train = data.where(F.col("order_date") < F.lit(cutoff)).persist()
     score = data.where(F.col("order_date") >= F.lit(cutoff))
-    fitted = failure_pipeline().fit(train)
+    try:
+        fitted = failure_pipeline().fit(train)
+    finally:
+        train.unpersist()
     return fitted.transform(score).select(
         "payment_id", vector_to_array("probability")[1].alias("failure_probability")
     )

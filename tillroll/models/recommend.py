@@ -20,6 +20,8 @@ RECOMMENDATIONS = 10
 # Interaction weights by signal.
 WEIGHTS = {"view": 1.0, "add_to_cart": 3.0, "purchase": 5.0}
 ORDER_LINE_WEIGHT = 5.0
+# Every block of customers is scored against every block of products, so products get few, large blocks.
+PRODUCTS_PER_BLOCK = 100_000
 
 
 def dense_index(ids: DataFrame, column: str, index_name: str) -> DataFrame:
@@ -78,7 +80,7 @@ def product_recommendations(
     """Top-n products per known customer: (customer_id, rank, product_id, score)."""
     spark = clickstream.sparkSession
     shared_dir(spark)  # ALS checkpoints its factor lineage there
-    prefs = interactions(clickstream, fact_order_items)
+    prefs = interactions(clickstream, fact_order_items).persist()
     users = dense_index(prefs, "customer_id", "user")
     items = dense_index(prefs, "product_id", "item")
     ratings = (
@@ -86,13 +88,17 @@ def product_recommendations(
         .join(items, "product_id")
         .select("user", "item", F.log1p("strength").cast("float").alias("rating"))
     )
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    customer_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    product_blocks = 1 + items.count() // PRODUCTS_PER_BLOCK
     als = ALS(
         userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=16, maxIter=10,
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", checkpointInterval=5,
-        numUserBlocks=blocks, numItemBlocks=blocks,
+        numUserBlocks=customer_blocks, numItemBlocks=product_blocks,
     )
-    model = als.fit(ratings)
+    try:
+        model = als.fit(ratings)
+    finally:
+        prefs.unpersist()
     recs = model.recommendForAllUsers(n).select("user", F.posexplode("recommendations").alias("pos", "rec"))
     return (
         recs.join(users, "user")

@@ -96,23 +96,22 @@ def duplicate_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys (each table's first column) found on more than one row, with copies and versions.
 
     versions = distinct whole rows among the copies; 1 means exact re-sends.
-    Keys are counted first, a narrow one-column aggregation; only rows whose
-    key repeats are then grouped by whole row, so the wide shuffle carries
-    the duplicates alone.
+    Each table is read once, and rows travel as their key and a 64-bit hash
+    of all their values, so wide rows are not shuffled.  Two versions of one
+    key would have to share a hash to be taken for the same.
     """
     reports = []
     for t, df in tables.items():
         key = df.columns[0]
-        keyed = df.where(F.col(key).isNotNull())
-        repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-        per_row = (
-            keyed.join(repeated.select(key), key, "left_semi")
-            .groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        # The hash skips NULLs; the flags tell which columns they are in.
+        row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
         reports.append(
-            per_row.groupBy(F.col(key).cast("string").alias("key_value"))
-            .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            df.where(F.col(key).isNotNull())
+            .groupBy(F.col(key).cast("string").alias("key_value"), row.alias("row"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("key_value")
+            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            .where("copies > 1")
             .select(F.lit(t).alias("table_name"), "key_value", "copies", "versions")
         )
     out = reports[0]

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.schemas import raw_schema
 
+# Files per micro-batch unless a caller sets another number, so that a large backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
 # How late an event may arrive, in event time, and still be counted.  Events
 # arrive up to three days late; the margin covers the watermark's lag.
 LATE_EVENT_DELAY = "4 days"
@@ -17,7 +20,7 @@ def stream_raw(
     path: str,
     table: str,
     base_path: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Read raw table `table` as a stream of files arriving under `path` (a folder or glob).
@@ -28,9 +31,7 @@ def stream_raw(
     reader = spark.readStream.schema(raw_schema(table)).format(file_format)
     if base_path:
         reader = reader.option("basePath", base_path)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).load(path)
 
 
 def run_available(query: StreamingQuery) -> None:

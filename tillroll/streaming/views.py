@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tillroll.functions.dates import utc_date
 from tillroll.functions.text import lower_trim
 from tillroll.session import ship_package
 from tillroll.operators.facts import fact_clickstream
@@ -152,8 +154,18 @@ def _merge_sessions(sessions: list[list[int]], gap_us: int) -> list[list[int]]:
     return merged
 
 
+def _intervals(events: pd.DataFrame, gap_us: int) -> list[list[int]]:
+    """[start, end, events, purchases] for each run of events closer than the gap."""
+    events = events.sort_values("ts_us")
+    time = events["ts_us"].to_numpy()
+    first = np.flatnonzero(np.append(True, np.diff(time) > gap_us))
+    last = np.append(first[1:], len(time)) - 1
+    purchases = np.add.reduceat(events["is_purchase"].to_numpy(dtype="int64"), first)
+    return np.column_stack([time[first], time[last], last - first + 1, purchases]).tolist()
+
+
 def _session_update(key, batches, state):
-    """Fold a customer's new events into their open sessions.
+    """Fold a customer's new events of one day into the sessions of that day.
 
     Emits every session that changed and, for sessions absorbed into an
     earlier one by a late event, a retired row under the old start.  Sessions
@@ -166,13 +178,10 @@ def _session_update(key, batches, state):
     if state.exists:
         starts, ends, events, purchases = state.get
         old = [[s, e, n, p] for s, e, n, p in zip(starts, ends, events, purchases)]
-    new_points = []
+    merged = old
     for pdf in batches:
         if len(pdf):
-            ts = pdf["ts_us"]
-            buy = pdf["is_purchase"].astype("int64")
-            new_points.extend([[int(t), int(t), 1, int(b)] for t, b in zip(ts, buy)])
-    merged = _merge_sessions(old + new_points, gap_us)
+            merged = _merge_sessions(merged + _intervals(pdf, gap_us), gap_us)
     old_by_start = {s[0]: s for s in old}
     new_starts = {s[0] for s in merged}
     rows = []
@@ -201,7 +210,11 @@ def _session_update(key, batches, state):
 
 
 def update_session_windows(events: DataFrame, paths: StreamPaths) -> None:
-    """Maintain each customer's activity sessions (30-minute inactivity gap)."""
+    """Maintain each customer's activity sessions (30-minute inactivity gap).
+
+    State is kept per customer and UTC day, so that a customer with very many
+    events is spread over tasks; session_windows joins what midnight parts.
+    """
     ship_package(events.sparkSession)
     keyed = (
         _deduplicated_events(events.where(F.col("customer_id").isNotNull()))
@@ -209,9 +222,10 @@ def update_session_windows(events: DataFrame, paths: StreamPaths) -> None:
             "customer_id",
             "event_timestamp",
             F.unix_micros("event_timestamp").alias("ts_us"),
-            (F.lower("event_type") == "purchase").alias("is_purchase"),
+            F.coalesce(F.lower("event_type") == "purchase", F.lit(False)).alias("is_purchase"),
+            utc_date("event_timestamp").alias("day"),
         )
-        .groupBy("customer_id")
+        .groupBy("customer_id", "day")
         .applyInPandasWithState(
             _session_update, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
@@ -220,8 +234,19 @@ def update_session_windows(events: DataFrame, paths: StreamPaths) -> None:
 
 
 def session_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    latest = read_latest(spark, paths.output, ["customer_id", "start_us"])
-    return latest.where(~F.col("retired")).select(
+    pieces = read_latest(spark, paths.output, ["customer_id", "start_us"]).where(~F.col("retired"))
+    in_order = Window.partitionBy("customer_id").orderBy("start_us")
+    apart = F.col("start_us") - F.lag("end_us").over(in_order) > F.lit(SESSION_GAP_SECONDS * 1_000_000)
+    sessions = (
+        pieces.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+        .withColumn("session", F.sum("starts").over(in_order))
+        .groupBy("customer_id", "session")
+        .agg(
+            F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+            F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
+        )
+    )
+    return sessions.select(
         "customer_id",
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
