@@ -180,7 +180,7 @@ def sessionize_by_inactivity(clickstream: DataFrame, gap_seconds: int = SESSION_
         "event_id", "customer_id", "event_timestamp", "session_id",
         utc_date("event_timestamp").alias("_day"),
         F.unix_seconds("event_timestamp").alias("_t"),
-    )
+    ).where(F.col("_day").isNotNull())  # Stated here, so that both uses of the rows share one scan.
     in_day = Window.partitionBy("customer_id", "_day").orderBy("event_timestamp", "event_id")
     so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap_start = (F.col("_t") - F.lag("_t").over(in_day)) > F.lit(gap_seconds)
