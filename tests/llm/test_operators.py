@@ -116,6 +116,32 @@ def test_segmentation_is_the_best_of_all():
     assert [(s, -n) for s, n in zip(score, count)] == [best(w) for w in words]
 
 
+@pytest.mark.parametrize("stretch", [7, 100, 1 << 18])
+def test_tokens_may_lie_anywhere_in_a_long_word(monkeypatch, stretch):
+    monkeypatch.setattr(token_counts, "STRETCH_BYTES", stretch)
+    scores = {b"a": -3.0, b"b": -3.0, b"c": -3.0, b"ab": -4.0, b"bc": -2.0, b"abc": -6.0, b"ca": -1.0, b"bcabca": -2.5}
+    model = token_counts.UnigramModel(list(scores), np.array(list(scores.values())))
+    random = np.random.default_rng(0)
+    words = [bytes(random.choice(list(b"abc"), n).tolist()) for n in (5, 128, 129, 300, 700, 131)] + [b"bca" * 100]
+    expected = []
+    for word in words:
+        best = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            options = ((best[end - n], scores.get(word[end - n: end])) for n in range(1, min(end, 6) + 1))
+            best.append(max((total + own, n - 1) for (total, n), own in options if own is not None))
+        expected.append(best[-1])
+    sizes = np.array([len(w) for w in words])
+    count, score = model.segment(np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes, sizes)
+    assert [(s, -n) for s, n in zip(score, count)] == expected
+
+
+def test_long_words_are_counted_whole(spark):
+    # "ab" is cheaper as one token, and an odd beginning lets it lie across every even place.
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate([b"ab", b"x", b"a", b"b"]))
+    docs = spark.createDataFrame([(1, "x" + "ab" * 200)], "doc_id long, text string")
+    assert token_counts.count_tokens(docs, ranks).first().n_tokens == 201
+
+
 def test_quality_measures_and_verdicts(docs):
     got = _by_id(quality.judge_documents(docs))
     for i, text in enumerate(TEXTS):
