@@ -198,6 +198,16 @@ def test_network_gradients_match_differences():
         assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(gradients[name][at], rel=1e-4)
 
 
+def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
+    trained = []
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 20)
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, words, targets: trained.append((set(words), set(targets))))
+    # Invented texts of one word each; every text of language "a" has 300 copies.
+    rows = [(f"a{i}", "a") for i in range(15)] * 300 + [(f"b{i}", "b") for i in range(15)]
+    language.train_network(spark.createDataFrame(rows, "text string, lang string"))
+    assert trained == [({f"{x}{i}".encode() for x in "ab" for i in range(15)}, {0, 1})]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     got = _by_id(near_duplicates.near_duplicates(docs))
     assert {i: got[i].class_id for i in range(len(TEXTS))} == {i: 0 if i in (4, 5) else i for i in range(len(TEXTS))}

@@ -138,18 +138,19 @@ def _parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train_network(labelled: DataFrame) -> ByteNetwork | None:
     """Fit a network to documents with `text` and `lang`; None if no labelled document has a word.
 
-    The sample holds up to SAMPLE_DOCUMENTS documents of every language,
-    picked by a hash of their text, and up to SAMPLE_WORDS of their words.
+    The sample holds up to SAMPLE_DOCUMENTS different texts of every language,
+    picked by their hash, and up to SAMPLE_WORDS of their words.  Copies of a
+    text count once.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     # A share of each language that yields somewhat more than is needed.
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 1.5 * SAMPLE_DOCUMENTS / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw <= share[F.col("lang")]).select(
-        "lang", "text", draw.alias("draw")).toPandas()
+    draw = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
+    sample = labelled.where(draw <= share[F.col("lang")]).groupBy("lang", "hash").agg(F.min("text").alias("text")) \
+        .select("lang", "text", draw.alias("draw")).toPandas()
     sample = sample.sort_values(["lang", "draw", "text"]).groupby("lang").head(SAMPLE_DOCUMENTS)
     languages = sorted(sizes)
     words = split_words(pc.ascii_lower(pa.array(sample["text"], pa.string())))
