@@ -6,6 +6,8 @@ shared folder.  The first four return documents with their original columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,35 +19,55 @@ from tillroll.llm.word_tokens import read_definition
 LANGUAGE_SCORE = 0.4
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the rejected; rows with a null doc_id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number of their own for every row, and the name of its column.
+
+    Numbers ascend with doc_id; rows with a null doc_id come last.  Rows may
+    repeat a doc_id or have none, so stages tell documents apart by number.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    number = F.monotonically_increasing_id()
+    # The first number only parts equal doc_ids, so that many of them spread over several tasks.
+    ordered = docs.withColumn(name, number).orderBy(F.asc_nulls_last("doc_id"), name).withColumn(name, number)
+    return keep(ordered, "numbered"), name
+
+
+def _select(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents without the rejected ones; `rejected` finds their doc_ids, which are row numbers there."""
+    rows, number = _number_rows(docs)
+    gone = rejected(rows.withColumn("doc_id", F.col(number))).select(F.col("doc_id").alias(number))
+    return rows.join(gone, number, "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without letters, and those that resemble none that is known."""
-    found = language.identify(docs, language.train_network(docs))
-    return _without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LANGUAGE_SCORE)))
+    network = language.train_network(docs)
+    return _select(docs, lambda rows: language.identify(rows, network).where(
+        (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LANGUAGE_SCORE)))
 
 
 def check_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    return _without(docs, quality.judge_documents(docs).where(~F.col("kept")))
+    return _select(docs, lambda rows: quality.judge_documents(rows).where(~F.col("kept")))
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of every group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id <> class_id"))
+    """Keep one document, the first by doc_id, of every group of near duplicates."""
+    return _select(docs, lambda rows: near_duplicates.near_duplicates(rows).where("doc_id <> class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; n_chars follows the text."""
+    rows, number = _number_rows(docs)
     name = "left"
-    while name in docs.columns:
+    while name in rows.columns:
         name += "_"
-    left = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias(name))
+    left = repeated_passages.remove_repeats(rows.withColumn("doc_id", F.col(number))).where("n_removed > 0") \
+        .select(F.col("doc_id").alias(number), F.col("text").alias(name))
     cut = F.col(name).isNotNull()
-    return docs.join(left, "doc_id", "left").select(*(
+    return rows.join(left, number, "left").select(*(
         F.when(cut, F.length(name)).otherwise(F.col(c)).alias(c) if c == "n_chars"
         else F.coalesce(name, c).alias(c) if c == "text" else F.col(c) for c in docs.columns))
 

@@ -278,3 +278,20 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
         assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == set(range(40))
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, left, "").collect()} == set(range(40))
+
+
+def test_pipeline_tells_rows_with_equal_or_no_doc_id_apart(spark):
+    clean = [_prose(i, 80) for i in range(40)]
+    rows = [(i, t) for i, t in enumerate(clean)]
+    # Repeated rows, an id that a clean and a junk text share, and rows without an id.
+    rows += [(0, clean[0]), (0, clean[0]), (1, "$ " * 50), (None, _prose(50, 80)), (None, "12 34"), (None, clean[3])]
+    # Two texts under one id, each with a passage of an earlier one.
+    rows += [(60, f"{_prose(60, 60)} {clean[5][:200]}"), (60, f"{_prose(61, 60)} {clean[6][:200]}")]
+    left = spark.createDataFrame([(i, t, "xx", f"s{k % 4}", 0, None, None) for k, (i, t) in enumerate(rows)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = corpus_pipeline.keep(stage(spark, left, ""), "test")
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    cut = sorted(t for i, t in got if i == 60)
+    assert sorted(x for x in got if x[0] not in (60, None)) == list(enumerate(clean))
+    assert [t for i, t in got if i is None] == [_prose(50, 80)]
+    assert [t.strip() for t in cut] == sorted([_prose(60, 60), _prose(61, 60)])
