@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages
-from tillroll.llm import text_scores, token_counts, token_files, top_vectors
+from tillroll.llm import source_mix, text_scores, token_counts, token_files, top_vectors, vector_clusters
 from tillroll.llm.word_tokens import read_definition
 from tillroll.session import run_dir
 
@@ -87,3 +87,16 @@ def text_scores_held_out(spark: SparkSession, root: str) -> DataFrame:
     scored = text_scores.score_texts(_documents(spark, root), lambda doc_ids: fold(doc_ids) != 1)
     return scored.select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix takes of every document when sources weigh 1, 2, 3, repeating."""
+    sizes = source_mix.document_sizes(_documents(spark, root))
+    return source_mix.mix_sources(sizes, source_mix.cyclic_weights(sizes)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds."""
+    vectors = vector_clusters.whole_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return vector_clusters.cluster_digests(*vector_clusters.cluster_vectors(vectors, k=8, rounds=10, seed=3))
