@@ -177,26 +177,31 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = split_words(pc.ascii_lower(batch.column("text")))
-            n = batch.num_rows
-            best, score = np.zeros(n, np.int64), np.zeros(n)
-            lettered = np.zeros(n, bool)
-            if network is not None and len(words.codes):
-                found, sizes = _read_words(network, words.distinct)
-                sums = np.stack([np.bincount(words.rows, found[words.codes, k], n) for k in range(found.shape[1])], axis=1)
-                mean = sums / np.maximum(np.bincount(words.rows, sizes[words.codes], n), 1)[:, None]
-                best, score = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
-                letters = pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)
-                lettered = np.bincount(words.rows, letters[words.codes], n) > 0
-            names = np.array([*(network.languages if network else []), UNDETERMINED], object)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(names[np.where(lettered, best, len(names) - 1)], pa.string()),
-                pa.array(np.where(lettered, score, 0.0))], ["doc_id", "lang_pred", "score"])
+            languages, scores = predict(network, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def predict(network: ByteNetwork | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text, as `identify` gives them."""
+    words = split_words(pc.ascii_lower(texts))
+    n = len(texts)
+    best, score = np.zeros(n, np.int64), np.zeros(n)
+    lettered = np.zeros(n, bool)
+    if network is not None and len(words.codes):
+        found, sizes = _read_words(network, words.distinct)
+        sums = np.stack([np.bincount(words.rows, found[words.codes, k], n) for k in range(found.shape[1])], axis=1)
+        mean = sums / np.maximum(np.bincount(words.rows, sizes[words.codes], n), 1)[:, None]
+        best, score = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+        letters = pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)
+        lettered = np.bincount(words.rows, letters[words.codes], n) > 0
+    names = np.array([*(network.languages if network else []), UNDETERMINED], object)
+    return names[np.where(lettered, best, len(names) - 1)], np.where(lettered, score, 0.0)
+
+
 def _read_words(network: ByteNetwork, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities summed over each word's bytes, and the words' sizes."""
     data, starts, sizes, word = _parts(distinct)

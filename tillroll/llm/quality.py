@@ -10,7 +10,7 @@ and its host is not rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import keep
-from tillroll.llm.text import slices, split_words, sum_by_row, text_bytes
+from tillroll.llm.text import filter_documents, slices, split_words, sum_by_row, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -27,6 +27,7 @@ WINDOW = 5
 HOST_LIMIT = 0.5
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+_NAMES = MEASURES.replace(" long", "").split(", ")
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             columns = [batch.column("doc_id"), batch.column("source"), *map(pa.array, _measures(batch.column("text")))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", *MEASURES.replace(" long", "").split(", ")])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", *_NAMES])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")) \
         .mapInArrow(run, f"doc_id long, source string, {MEASURES}")
@@ -87,27 +88,48 @@ def repeated_words(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.cumsum(marks[:-1]) > 0
 
 
+def broken_rules(m: Mapping) -> tuple:
+    """Whether the base rules and any rules are broken, from measures by name (Spark columns or numpy arrays)."""
+    n = m["n_words"]
+    base = (n < 10) | (100 * m["n_repeat_words"] > 20 * n)
+    return base, (
+        base
+        | (10 * m["n_symbols"] > n)                                # symbols instead of words
+        | (10 * m["n_dup_lines"] > 3 * m["n_lines"])               # the same lines again
+        | (m["word_chars"] < 2 * n) | (m["word_chars"] > 20 * n))  # no words of a language
+
+
+def _with_rules(measured: DataFrame) -> DataFrame:
+    base, broken = broken_rules({c: F.col(c) for c in _NAMES})
+    return measured.withColumn("base_failed", base).withColumn("rules_failed", broken)
+
+
+def host_rates(judged: DataFrame) -> DataFrame:
+    """source and host_rate, the shrunk share of its documents that break rules; documents without a source are left out."""
+    hosts = keep(judged.where("source IS NOT NULL").groupBy("source").agg(
+        F.count("*").alias("n"), F.sum(F.col("rules_failed").cast("long")).alias("failed")), "hosts")
+    alpha, beta = fit_prior(hosts)
+    return hosts.select("source", ((F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("host_rate"))
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """The measures of every document with `base_failed`, `rules_failed`, `host_rate` and `kept`.
 
     A null source is a host of its own that is never rejected.
     """
-    n, c = F.col("n_words"), F.col
-    measured = keep(
-        measure_documents(docs)
-        .withColumn("base_failed", (n < 10) | (100 * c("n_repeat_words") > 20 * n))
-        .withColumn("rules_failed",
-                    c("base_failed")
-                    | (10 * c("n_symbols") > n)                                   # symbols instead of words
-                    | (10 * c("n_dup_lines") > 3 * c("n_lines"))                  # the same lines again
-                    | (c("word_chars") < 2 * n) | (c("word_chars") > 20 * n)),    # no words of a language
-        "quality")
-    hosts = measured.where("source IS NOT NULL").groupBy("source").agg(
-        F.count("*").alias("n"), F.sum(c("rules_failed").cast("long")).alias("failed"))
-    alpha, beta = fit_prior(hosts)
-    rates = hosts.select(c("source").alias("host"), ((c("failed") + alpha) / (c("n") + alpha + beta)).alias("host_rate"))
-    return measured.join(rates, c("source") == c("host"), "left").drop("host").withColumn(
-        "kept", ~c("rules_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= HOST_LIMIT))
+    judged = keep(_with_rules(measure_documents(docs)), "quality")
+    return judged.join(host_rates(judged).withColumnRenamed("source", "host"), F.col("source") == F.col("host"), "left") \
+        .drop("host").withColumn("kept", ~F.col("rules_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= HOST_LIMIT))
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that `judge_documents` keeps."""
+    rejected = host_rates(_with_rules(measure_documents(docs))).where(F.col("host_rate") > HOST_LIMIT).select("source")
+
+    def good(batch: pa.RecordBatch) -> np.ndarray:
+        return ~broken_rules(dict(zip(_NAMES, _measures(batch.column("text")))))[1]
+
+    return filter_documents(docs, good).join(rejected, "source", "left_anti").select(docs.columns)
 
 
 def fit_prior(hosts: DataFrame) -> tuple[float, float]:

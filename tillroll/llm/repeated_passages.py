@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,9 +111,9 @@ def _least_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def find_repeats(docs: DataFrame) -> tuple[DataFrame, int]:
+def find_repeats(docs: DataFrame, whole: bool = False) -> tuple[DataFrame, int]:
     """Shards of documents with the answers that `Runs` and `_removed` read, and the number of buckets."""
-    shards = pack_documents(docs)
+    shards = pack_documents(docs, whole)
     buckets = max(1, -(-(shards.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES))
 
     def ask_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +249,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a cut falls inside a character, the rest of the character goes too.
     """
     def run(shard: Shard, removed: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes().decode("utf-8", "ignore") for part in _kept(shard, removed)], pa.string())
+        return pa.array(_texts(shard, removed), pa.string())
 
     return _cut(docs, run, "text string")
 
@@ -261,6 +262,36 @@ def removal_digests(docs: DataFrame) -> DataFrame:
     return _cut(docs, run, "kept_sha256 string")
 
 
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The documents with all their columns, repeated passages cut from the text; n_chars, if there, follows it.
+
+    Texts without a repeat stay as they are, null ones included.  Repeated and
+    null doc_ids count as in `remove_repeats`.
+    """
+    shards, buckets = find_repeats(docs, whole=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in read_shards(batches):
+            removed = _removed(shard, buckets)
+            cut = np.diff(np.concatenate([[0], np.cumsum(removed)])[shard.offsets]) > 0
+            documents = shard.others
+            missing = documents.column("text").to_numpy(zero_copy_only=False)
+            texts = pa.array(_texts(shard, removed), pa.string(), mask=missing)
+            for i, field in enumerate(documents.schema):
+                if field.name == "text":
+                    documents = documents.set_column(i, "text", texts)
+                elif field.name == "n_chars":
+                    length = pc.utf8_length(texts).cast(field.type)
+                    documents = documents.set_column(i, field, pc.if_else(pa.array(cut), length, documents.column(i)))
+            yield documents
+
+    return shards.mapInArrow(run, docs.schema)
+
+
+def _texts(shard: Shard, removed: np.ndarray) -> list[str]:
+    return [part.tobytes().decode("utf-8", "ignore") for part in _kept(shard, removed)]
+
+
 def _kept(shard: Shard, removed: np.ndarray) -> Iterator[np.ndarray]:
     """The remaining bytes of each document."""
     data = shard.data[~removed]

@@ -40,25 +40,41 @@ class Shard:
     offsets: np.ndarray
     data: np.ndarray
     answers: list[dict[int, bytes]]
+    others: pa.RecordBatch | None
 
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Write documents as shards.  A null text is an empty one."""
+def pack_documents(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """Write documents as shards.  A null text is an empty one.  `whole` keeps the other columns too."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for i, batch in enumerate(slices(batches, SHARD_BYTES)):
             data, offsets = text_bytes(batch.column("text"))
+            # All columns, with whether it is null in place of the text.
+            at = batch.schema.get_field_index("text")
+            others = compress(_serialise(batch.set_column(at, "text", batch.column(at).is_null()))) if whole else None
+            doc_ids = batch.column("doc_id").cast(pa.int64())
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([(part << 32) + i]), "n_bytes": pa.array([len(data)]),
-                "doc_ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id")),
-                "offsets": [offsets.astype("<i8").tobytes()], "text": [compress(data.tobytes())]})
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), doc_ids),
+                "offsets": [offsets.astype("<i8").tobytes()], "text": [compress(data.tobytes())],
+                "others": pa.array([others], pa.binary())})
 
-    return keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        pack, "shard long, n_bytes long, doc_ids array<long>, offsets binary, text binary"), "shards")
+    if not whole:
+        docs = docs.select("doc_id", "text")
+    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    return keep(docs.mapInArrow(
+        pack, "shard long, n_bytes long, doc_ids array<long>, offsets binary, text binary, others binary"), "shards")
+
+
+def _serialise(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -68,9 +84,11 @@ def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             for k in range(sum(name.startswith("answers") for name in batch.schema.names)):
                 found = batch.column(f"answers{k}")[i].as_py() or []
                 answers.append({a["bucket"]: a["payload"] for a in found})
+            others = batch.column("others")[i].as_py()
             yield Shard(batch.column("shard")[i].as_py(), batch.column("doc_ids")[i].values,
                         np.frombuffer(batch.column("offsets")[i].as_py(), "<i8"),
-                        np.frombuffer(decompress(batch.column("text")[i].as_py()), np.uint8), answers)
+                        np.frombuffer(decompress(batch.column("text")[i].as_py()), np.uint8), answers,
+                        None if others is None else pa.ipc.open_stream(decompress(others)).read_next_batch())
 
 
 def with_answers(shards: DataFrame, *answers: DataFrame) -> DataFrame:

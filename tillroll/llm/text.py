@@ -7,12 +7,13 @@ return).  Null texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Bytes of text that one step of a task holds in its working arrays.
 SLICE_BYTES = 4 << 20
@@ -57,6 +58,15 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(a, b - a)
 
 
+def filter_documents(docs: DataFrame, good: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The documents, with all their columns, for which `good` is true in a slice of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(good(batch)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     words = parts.flatten()
