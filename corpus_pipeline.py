@@ -6,70 +6,57 @@ shared folder.  The first four return documents with their original columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, near_duplicates, packing, quality, repeated_passages
-from tillroll.llm.storage import keep
+from tillroll.llm.storage import keep, settle
+from tillroll.llm.text import filter_documents
 from tillroll.llm.word_tokens import read_definition
 
 # A document goes if no language reaches this mean probability over its bytes.
 LANGUAGE_SCORE = 0.4
 
 
-def _number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Documents with a number of their own for every row, and the name of its column.
-
-    Numbers ascend with doc_id; rows with a null doc_id come last.  Rows may
-    repeat a doc_id or have none, so stages tell documents apart by number.
-    """
-    name = "row"
-    while name in docs.columns:
-        name += "_"
-    number = F.monotonically_increasing_id()
-    # The first number only parts equal doc_ids, so that many of them spread over several tasks.
-    ordered = docs.withColumn(name, number).orderBy(F.asc_nulls_last("doc_id"), name).withColumn(name, number)
-    return keep(ordered, "numbered"), name
-
-
-def _select(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Documents without the rejected ones; `rejected` finds their doc_ids, which are row numbers there."""
-    rows, number = _number_rows(docs)
-    gone = rejected(rows.withColumn("doc_id", F.col(number))).select(F.col("doc_id").alias(number))
-    return rows.join(gone, number, "left_anti").select(docs.columns)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without letters, and those that resemble none that is known."""
     network = language.train_network(docs)
-    return _select(docs, lambda rows: language.identify(rows, network).where(
-        (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LANGUAGE_SCORE)))
+
+    def known(batch) -> np.ndarray:
+        languages, scores = language.predict(network, batch.column("text"))
+        return (languages != language.UNDETERMINED) & (scores >= LANGUAGE_SCORE)
+
+    return filter_documents(docs, known)
 
 
 def check_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    return _select(docs, lambda rows: quality.judge_documents(rows).where(~F.col("kept")))
+    return quality.good_documents(docs)
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the first by doc_id, of every group of near duplicates."""
-    return _select(docs, lambda rows: near_duplicates.near_duplicates(rows).where("doc_id <> class_id"))
+    """Keep one document, the first by doc_id, of every group of near duplicates.
+
+    Rows may repeat a doc_id or have none, so they are told apart by a number.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    rows = keep(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+
+    def others_of_a_group() -> DataFrame:
+        found = near_duplicates.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).where("n_links > 0")
+        linked = found.join(rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row"))
+        first = linked.groupBy("class_id").agg(F.min(F.struct(F.isnull("id"), "id", "row")).alias("first")).select("first.row")
+        return linked.select("row").join(first, "row", "left_anti").withColumnRenamed("row", number)
+
+    return rows.join(settle(others_of_a_group, "copies"), number, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; n_chars follows the text."""
-    rows, number = _number_rows(docs)
-    name = "left"
-    while name in rows.columns:
-        name += "_"
-    left = repeated_passages.remove_repeats(rows.withColumn("doc_id", F.col(number))).where("n_removed > 0") \
-        .select(F.col("doc_id").alias(number), F.col("text").alias(name))
-    cut = F.col(name).isNotNull()
-    return rows.join(left, number, "left").select(*(
-        F.when(cut, F.length(name)).otherwise(F.col(c)).alias(c) if c == "n_chars"
-        else F.coalesce(name, c).alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    return repeated_passages.cut_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
