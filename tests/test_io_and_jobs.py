@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_root, duck_for
@@ -143,15 +145,40 @@ def test_table_write_survives_files_of_a_stopped_run(spark, tmp_path):
         assert_same_rows(spark.table(f"{db}.stores").collect(), stores.collect())
 
 
-def test_stopped_stock_replacement_is_finished_by_the_next_run(spark, tmp_path):
-    db = _db(spark, tmp_path, "stopped_stock")
+class _Stopped(Exception):
+    """Stands for a process that is killed."""
+
+
+@pytest.mark.parametrize("step", range(6))
+def test_writes_stopped_twice_lose_no_stock(spark, tmp_path, monkeypatch, step):
+    db = _db(spark, tmp_path, f"stopped_{step}")
     inv = read_raw(spark, data_root("odd"), "inventory")
+    expected = latest_snapshots(inv).collect()
     incremental.upsert_inventory(spark, "current", inv, db)
-    before = spark.table(f"{db}.current").collect()
-    # The state between dropping the old table and renaming the new one.
-    spark.sql(f"ALTER TABLE {db}.current RENAME TO {db}.current__staged_1")
+    calls = []
+
+    def stop_at(function):
+        """Every call that changes a table is a step."""
+        def run(self, *args, **options):
+            if function.__name__ != "sql" or args[0].startswith(("ALTER", "DROP")):
+                calls.append(function.__name__)
+            if len(calls) > step:
+                raise _Stopped
+            return function(self, *args, **options)
+        return run
+
+    # Two runs in a row are stopped, both before the same step; with the last number both run through.
+    for _ in range(2):
+        calls.clear()
+        with monkeypatch.context() as patch:
+            for kind, name in ((DataFrameWriter, "saveAsTable"), (DataFrameWriter, "insertInto"), (SparkSession, "sql")):
+                patch.setattr(kind, name, stop_at(getattr(kind, name)))
+            with pytest.raises(_Stopped) if step < 5 else nullcontext():
+                incremental.upsert_inventory(spark, "current", inv.limit(3), db)
     incremental.upsert_inventory(spark, "current", inv.limit(0), db)
-    assert_same_rows(spark.table(f"{db}.current").collect(), before)
+    assert_same_rows(spark.table(f"{db}.current").select(*SNAPSHOT_COLUMNS).collect(), expected)
+    assert [t.name for t in spark.catalog.listTables(db)] == ["current"]
+    assert [p.name for p in (tmp_path / f"stopped_{step}_wh").iterdir()] == ["current"]
 
 
 def test_inventory_upsert_is_order_and_batch_independent(spark, tmp_path):

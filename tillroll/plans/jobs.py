@@ -133,18 +133,18 @@ def report_lines(star: Mapping[str, DataFrame]) -> DataFrame:
     """The report's lines: table counts and six business summaries."""
     fo, foi, dc = star["fact_orders"], star["fact_order_items"], star["dim_customers"]
     sections = [
-        ("Table Counts", summaries.table_counts(dict(star)),
+        ("Rows per star table", summaries.table_counts(dict(star)),
          [F.array_position(F.array(*[F.lit(t) for t in STAR_TABLES]), F.col("table_name"))]),
-        ("Order Status Summary", summaries.order_status_summary(fo),
+        ("Orders by status", summaries.order_status_summary(fo),
          [F.col("order_count").desc(), _asc("order_status")]),
-        ("Revenue by Order Channel", summaries.revenue_by_channel(fo),
+        ("Sales per channel", summaries.revenue_by_channel(fo),
          [F.col("total_amount").desc_nulls_last(), _asc("order_channel")]),
-        ("Top Products by Revenue", summaries.top_n_products(foi, 10),
+        ("Best-selling products", summaries.top_n_products(foi, 10),
          [F.col("revenue").desc_nulls_last(), _asc("product_id")]),
-        ("Customer Segment Summary", summaries.customer_summary(dc),
+        ("Customers by type and activity", summaries.customer_summary(dc),
          [F.col("customer_count").desc(), _asc("customer_type"), _asc("is_active")]),
-        ("Monthly Order Trend", summaries.monthly_order_trend(fo), [_asc("year"), _asc("month")]),
-        ("Payment Status Summary", summaries.payment_status_summary(fo),
+        ("Orders month by month", summaries.monthly_order_trend(fo), [_asc("year"), _asc("month")]),
+        ("Orders by payment state", summaries.payment_status_summary(fo),
          [F.col("orders").desc(), _asc("payment_status")]),
     ]
     return render_report(sections)

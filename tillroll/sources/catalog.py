@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Between a table's name and the mark of one write, in the name of its staged table.
-_STAGED = "__staged_"
+# Follows a table's name in that of its staging table.
+_STAGED = "__staged"
+# A property that a staging table gets once it has all rows.
+_COMPLETE = "rows.complete"
 
 
 class MissingTablesError(RuntimeError):
@@ -60,28 +62,36 @@ def scan_tables(spark: SparkSession, names: Sequence[str], database: str | None
 def write_managed_table(df: DataFrame, name: str, database: str | None = None) -> None:
     """Create or replace a managed table, schema included.
 
-    The rows are first written to a staged table of their own, which then
-    takes the name.  A stopped write thus leaves the old table as it was, and
-    `df` may read the table that it replaces.
+    The rows are first written to a staging table, which then takes the name,
+    so `df` may read the table that it replaces.  A write that is stopped leaves
+    either the old table or, complete, its new rows, which the next call of
+    this function or of `recover_table` puts in place.  A table has one staging
+    table, which every write uses anew: stopped writes leave nothing that
+    grows.  Only one job at a time may write a table.
     """
-    spark = df.sparkSession
-    staged = f"{name}{_STAGED}{uuid.uuid4().hex}"
-    df.write.format("parquet").saveAsTable(qualified(database, staged))
+    spark, staged = df.sparkSession, qualified(database, f"{name}{_STAGED}")
+    recover_table(spark, name, database)
+    # The staging table is known to the catalog before it has rows, so that no write leaves unknown files.
+    df.limit(0).write.format("parquet").mode("overwrite").saveAsTable(staged)
+    df.write.insertInto(staged)
+    spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ('{_COMPLETE}' = 'true')")
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
-    _take_name(spark, staged, name, database)
+    recover_table(spark, name, database)
 
 
 def recover_table(spark: SparkSession, name: str, database: str | None = None) -> None:
-    """Finish a replacement that was stopped after its rows were staged and the old table dropped."""
-    if spark.catalog.tableExists(qualified(database, name)):
+    """If a table is missing but a complete staging table waits for its name, give it the name."""
+    staged = qualified(database, f"{name}{_STAGED}")
+    if spark.catalog.tableExists(qualified(database, name)) or not spark.catalog.tableExists(staged):
         return
-    staged = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(f"{name}{_STAGED}".lower())]
-    if len(staged) == 1:
-        _take_name(spark, staged[0], name, database)
+    if spark.sql(f"SHOW TBLPROPERTIES {staged}").where(F.col("key") == _COMPLETE).isEmpty():
+        return
+    _set_unknown_files_aside(spark, name, database)
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified(database, name)}")
 
 
-def _take_name(spark: SparkSession, staged: str, name: str, database: str | None) -> None:
-    """Rename a staged table; files that the catalog does not know are set aside beside it, never deleted."""
+def _set_unknown_files_aside(spark: SparkSession, name: str, database: str | None) -> None:
+    """Rename a folder that lies where a table should go but that the catalog does not know; it is never deleted."""
     location = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}") \
         .where("info_name = 'Location'").first()["info_value"]
     jvm = spark._jvm
@@ -89,7 +99,6 @@ def _take_name(spark: SparkSession, staged: str, name: str, database: str | None
     files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if files.exists(folder):
         files.rename(folder, jvm.org.apache.hadoop.fs.Path(f"{location}/{name}__left_{uuid.uuid4().hex}"))
-    spark.sql(f"ALTER TABLE {qualified(database, staged)} RENAME TO {qualified(database, name)}")
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> str:
