@@ -3,6 +3,7 @@ micro-batches with a restart in the middle, and compare with the batch answer.""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_root, duck_for
 from tillroll import runners
 from tillroll.sources.tables import read_raw
-from tillroll.streaming import views
+from tillroll.streaming import alerts, views
 from tillroll.streaming.source import stream_raw
 
 PARTS = 4
@@ -72,3 +73,46 @@ def test_runner_matches_batch(spark):
     root = data_root("sf0.01")
     got = runners.streaming_payment_status(spark, root).collect()
     assert_same_rows(got, duck_for(root).execute(views.STREAMING_PAYMENT_STATUS_SQL).fetchall())
+
+
+def test_alerts_of_two_streams_with_restarts_equal_batch(spark, tmp_path):
+    folders = {t: tmp_path / t for t in ("retail_orders", "payments")}
+    for table, folder in folders.items():
+        _split_in_arrival_order(spark, table, str(folder / "parts"))
+        os.makedirs(folder / "source")
+    paths = views.StreamPaths(checkpoint=str(tmp_path / "checkpoint"), output=str(tmp_path / "output"))
+    # The last payments come first, and the first orders last.
+    for i in range(PARTS):
+        _arrive(folders["payments"], str(folders["payments"] / "source"), PARTS - 1 - i)
+        if i % 2:
+            for j in (i - 1, i):
+                _arrive(folders["retail_orders"], str(folders["retail_orders"] / "source"), PARTS - 1 - j)
+        streams = [stream_raw(spark, str(folder / "source"), table, max_files_per_trigger=1) for table, folder in folders.items()]
+        alerts.update_first_payments(*streams, paths)
+    for _ in range(2):
+        got = alerts.write_unpaid_alerts(spark, paths, str(tmp_path / "alerts"), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+        assert_same_rows(got.collect(), duck_for(data_root("sf0.01")).execute(alerts.UNPAID_ORDER_ALERTS_SQL).fetchall())
+
+
+def test_a_late_message_of_a_timely_payment_ends_an_alert(spark, tmp_path):
+    # Made-up orders and payments.
+    noon = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    days = lambda n: noon + dt.timedelta(days=n)
+    order = "order_id string, customer_id string, order_channel string, store_id string, order_source string, order_date date, " \
+            "order_timestamp timestamp, order_status string, total_amount double, payment_id string"
+    payment = "payment_id string, order_id string, payment_method string, payment_status string, failure_reason string, " \
+              "payment_timestamp timestamp, amount_paid double"
+    orders = [(f"O-{i}", "C-1", "Web", None, "App", None, t, "Placed", 1.0, None) for i, t in enumerate([noon, noon, noon, noon, None])]
+    first = [("P-1", "O-1", "Card", " SUCCESS\t", None, days(5), 1.0), ("P-2", "O-2", "Card", "success", None, days(5.001), 1.0),
+             ("P-3", "O-3", "Card", "failed", None, days(1), 0.0)]
+    late = [("P-0", "O-0", "Card", "success", None, days(-1), 1.0), ("P-3b", "O-3", "Card", "success", None, None, 1.0)]
+    paths = views.StreamPaths(checkpoint=str(tmp_path / "checkpoint"), output=str(tmp_path / "output"))
+    expected = [{"O-0", "O-2", "O-3"}, {"O-2"}]
+    for messages, left in zip((first, late), expected):
+        spark.createDataFrame(orders, order).write.mode("append").parquet(str(tmp_path / "orders"))
+        spark.createDataFrame(messages, payment).write.mode("append").parquet(str(tmp_path / "payments"))
+        alerts.update_first_payments(stream_raw(spark, str(tmp_path / "orders"), "retail_orders"),
+                                     stream_raw(spark, str(tmp_path / "payments"), "payments"), paths)
+        found = alerts.write_unpaid_alerts(spark, paths, str(tmp_path / "alerts"), days(30)).collect()
+        assert {r.order_id for r in found} == left and len(found) == len(left)
+    assert alerts.write_unpaid_alerts(spark, paths, str(tmp_path / "alerts"), days(4)).isEmpty()

@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_hour
 from tillroll.functions.text import lower_trim
+from tillroll.models.rates import predict_rate
 from tillroll.operators.customers import orders_once
 from tillroll.operators.payments import payments_once
 
@@ -80,12 +80,6 @@ def failure_pipeline() -> Pipeline:
 def payment_failure_model(payments: DataFrame, orders: DataFrame, cutoff: dt.date = TRAIN_BEFORE) -> DataFrame:
     """Failure probability for every attempt of an order dated on or after `cutoff`."""
     data = labelled_attempts(payments, orders)
-    train = data.where(F.col("order_date") < F.lit(cutoff)).persist()
+    train = data.where(F.col("order_date") < F.lit(cutoff))
     score = data.where(F.col("order_date") >= F.lit(cutoff))
-    try:
-        fitted = failure_pipeline().fit(train)
-    finally:
-        train.unpersist()
-    return fitted.transform(score).select(
-        "payment_id", vector_to_array("probability")[1].alias("failure_probability")
-    )
+    return predict_rate(failure_pipeline(), train, score, "payment_id", "failure_probability")

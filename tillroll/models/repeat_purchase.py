@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
+from tillroll.models.rates import predict_rate
 from tillroll.operators.clickstream import events_once
 from tillroll.operators.customers import orders_once
 
@@ -56,14 +56,9 @@ def repeat_purchase_model(orders: DataFrame, clickstream: DataFrame, cutoff: dt.
         .groupBy("customer_id", utc_date("event_timestamp").alias("visit_date"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    past = customer_standing(known, visits, cutoff - dt.timedelta(days=QUARTER_DAYS)).persist()
+    past = customer_standing(known, visits, cutoff - dt.timedelta(days=QUARTER_DAYS))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),
     ])
-    try:
-        fitted = model.fit(past)
-    finally:
-        past.unpersist()
-    return fitted.transform(customer_standing(known, visits, cutoff)).select(
-        "customer_id", vector_to_array("probability")[1].alias("order_probability"))
+    return predict_rate(model, past, customer_standing(known, visits, cutoff), "customer_id", "order_probability")

@@ -75,9 +75,11 @@ def customer_segments_kmeans(orders: DataFrame, k: int = SEGMENTS, seed: int = 7
 
     MLlib's k-means|| initialisation and Lloyd iterations train the model on
     the cached features; a final assign-and-average loop makes sure the
-    returned assignment is converged.
+    returned assignment is converged.  Without customers there are no rows.
     """
     features = rfm_features(orders).persist()
+    if features.isEmpty():
+        return features.select("customer_id", F.lit(0).alias("segment"), *FEATURES)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = _lloyd_polish(features, [list(map(float, c)) for c in model.clusterCenters()])

@@ -6,10 +6,11 @@ function reads what it needs from there and returns the lazy result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
@@ -18,17 +19,21 @@ from tillroll.operators import (
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
 from tillroll.models import forecast, payment_failure, recommend, repeat_purchase, segments
-from tillroll.plans import export, incremental, jobs, report
+from tillroll.plans import export, incremental, jobs, report, star_batches
 from tillroll.session import run_dir
 from tillroll.sources.catalog import create_database, scan_tables, write_managed_table
 from tillroll.sources.parquet import read_parquet, write_parquet
 from tillroll.sources.schemas import RAW_TABLE_NAMES, RAW_TABLES
-from tillroll.sources.tables import RawTables
+from tillroll.sources.tables import RawTables, conform
 from tillroll.star import StarSchema
-from tillroll.streaming import views
+from tillroll.streaming import alerts, views
 from tillroll.streaming.source import stream_raw
 
 
+# Alerts are worked out for this time unless a caller sets another.
+ALERTS_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _star(spark: SparkSession, root: str) -> StarSchema:
     return StarSchema(RawTables(spark, root))
 
@@ -370,14 +375,37 @@ def inventory_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_orders_month_reload(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{run_dir(spark, 'fact_orders_month_reload')}/fact_orders"
+    """Load all months, then reload each of them from a stored copy of the facts."""
+    folder = run_dir(spark, "fact_orders_month_reload")
     fact = _star(spark, root).fact_orders
-    incremental.load_order_months(fact, path)
-    months = fact.select(*incremental.MONTH_PARTITIONS).distinct()
-    latest = months.orderBy(F.desc_nulls_last("order_year"), F.desc("order_month")).first()
-    for year, month in {tuple(latest or (None, None)), (None, None)}:
-        incremental.reload_month(fact, path, year, month)
-    return incremental.read_order_months(spark, path, fact.schema)
+    incremental.load_order_months(fact, f"{folder}/copy")
+    stored = incremental.read_order_months(spark, f"{folder}/copy", fact.schema)
+    incremental.load_order_months(stored, f"{folder}/fact_orders")
+    for year, month in stored.select(*incremental.MONTH_PARTITIONS).distinct().collect():
+        incremental.reload_month(stored, f"{folder}/fact_orders", year, month)
+    return incremental.read_order_months(spark, f"{folder}/fact_orders", fact.schema)
+
+
+def _in_file_order(spark: SparkSession, root: str, table: str, batches: int) -> list[DataFrame]:
+    """A raw table cut into batches of equal size, in the order of its files and rows."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").select("*", "_metadata.file_path", "_metadata.row_index")
+    files = rows.groupBy("file_path").count()
+    in_order = Window.orderBy("file_path")
+    before = files.select(
+        "file_path", (F.sum("count").over(in_order) - F.col("count")).alias("before"),
+        F.sum("count").over(Window.partitionBy()).alias("total"))
+    number = F.floor((F.col("before") + F.col("row_index")) * batches / F.col("total"))
+    numbered = rows.join(before, "file_path").withColumn("batch", number)
+    return [conform(numbered.where(F.col("batch") == i), table) for i in range(batches)]
+
+
+def incremental_star_load(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Load the raw tables batch by batch into stored facts and sum those up by day."""
+    folder = run_dir(spark, "incremental_star_load")
+    tables = {t: _in_file_order(spark, root, t, batches) for t in (*star_batches.ORDER_TABLES, "clickstream")}
+    for i in range(batches):
+        star_batches.load_batch(spark, folder, i, {t: parts[i] for t, parts in tables.items()}, RawTables(spark, root).products)
+    return star_batches.daily_activity(star_batches.read_facts(spark, folder))
 
 
 # Streaming views --------------------------------------------------------------------------
@@ -428,6 +456,12 @@ def streaming_payment_status(spark: SparkSession, root: str) -> DataFrame:
     return views.payment_status(spark, paths)
 
 
+def unpaid_order_alerts(spark: SparkSession, root: str, as_of: dt.datetime = ALERTS_AS_OF) -> DataFrame:
+    paths = _stream_paths(spark, "unpaid_order_alerts")
+    alerts.update_first_payments(_table_stream(spark, root, "retail_orders"), _table_stream(spark, root, "payments"), paths)
+    return alerts.write_unpaid_alerts(spark, paths, f"{paths.output}-alerts", as_of)
+
+
 def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.frequently_bought_together(RawTables(spark, root).order_items)
 

@@ -24,6 +24,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system the path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to this folder came to its end."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def kpi_path(root: str, name: str) -> str:
     """Folder of a published KPI: <root>/<name>/data.parquet (itself a folder)."""
     return f"{root.rstrip('/')}/{name}/data.parquet"

@@ -44,7 +44,8 @@ class StreamPaths:
     output: str
 
 
-def _start(df: DataFrame, paths: StreamPaths, mode: str = "update"):
+def start_changelog(df: DataFrame, paths: StreamPaths, mode: str = "update"):
+    """Start writing a keyed result's updates to its changelog, for all input that has arrived."""
     return (
         df.writeStream.outputMode(mode)
         .foreachBatch(changelog_writer(paths.output))
@@ -107,7 +108,7 @@ def update_event_counts(events: DataFrame, paths: StreamPaths) -> None:
             "events",
         )
     )
-    run_available(_start(per_session, paths))
+    run_available(start_changelog(per_session, paths))
 
 
 def event_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -230,7 +231,7 @@ def update_session_windows(events: DataFrame, paths: StreamPaths) -> None:
             _session_update, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
     )
-    run_available(_start(keyed, paths))
+    run_available(start_changelog(keyed, paths))
 
 
 def session_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -268,7 +269,7 @@ def update_daily_order_revenue(orders: DataFrame, paths: StreamPaths) -> None:
         .groupBy("order_date", "order_channel")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
     )
-    run_available(_start(daily, paths))
+    run_available(start_changelog(daily, paths))
 
 
 def daily_order_revenue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -285,7 +286,7 @@ def update_monthly_active_customers(orders: DataFrame, paths: StreamPaths) -> No
         .groupBy("order_year", "order_month")
         .agg(F.count("customer_id").alias("active_customers"))
     )
-    run_available(_start(active, paths))
+    run_available(start_changelog(active, paths))
 
 
 def monthly_active_customers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -325,7 +326,7 @@ def update_payment_status(payments: DataFrame, paths: StreamPaths) -> None:
             F.coalesce("ever_succeeded", F.lit(False)).alias("ever_succeeded"),
         )
     )
-    run_available(_start(per_order, paths))
+    run_available(start_changelog(per_order, paths))
 
 
 def payment_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
