@@ -286,6 +286,37 @@ FROM v FULL JOIN s ON v.product_id = s.product_id
 """
 
 
+def peak_concurrent_sessions(clickstream: DataFrame) -> DataFrame:
+    """Per UTC date: sessions open on it, the most open at one instant, and the earliest such instant.
+
+    Openings and closings are first summed per instant, then run up hour by
+    hour, with each hour starting from what the hours before it left open.  No
+    task sees more than the instants of one hour.
+    """
+    micros, day_length = F.unix_micros("event_timestamp"), 86_400_000_000
+    sessions = clickstream.where("event_timestamp IS NOT NULL").groupBy("session_id").agg(
+        F.min(micros).alias("start"), F.max(micros).alias("end"))
+    day = lambda t: F.floor(F.col(t) / day_length)
+    daily = sessions.withColumn("day", F.explode(F.sequence(day("start"), day("end"))))
+    opening = F.struct(F.greatest("start", F.col("day") * day_length).alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closing = F.when(day("end") == F.col("day"), F.struct(F.col("end").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    changes = daily.select("day", F.explode(F.array_compact(F.array(opening, closing))).alias("change"))
+    instants = changes.groupBy("day", F.col("change.at").alias("at")).agg(
+        F.sum("change.opened").alias("opened"), F.sum("change.closed").alias("closed"),
+    ).withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
+    earlier_hours = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("day", "hour").agg(F.sum(F.col("opened") - F.col("closed")).alias("left")) \
+        .select("day", "hour", F.coalesce(F.sum("left").over(earlier_hours), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("day", "hour").orderBy("at")
+    # A session that closes at an instant is still open then.
+    still_open = F.col("before") + F.sum(F.col("opened") - F.col("closed")).over(so_far) + F.col("closed")
+    peak = F.max(F.struct(F.col("open"), (-F.col("at")).alias("at")))
+    return instants.join(hours, ["day", "hour"]).withColumn("open", still_open).groupBy("day").agg(
+        F.sum("opened").alias("sessions"), peak.alias("peak"),
+    ).select(F.date_from_unix_date(F.col("day").cast("int")).alias("session_date"), "sessions",
+             F.col("peak.open").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.at")).alias("peak_at"))
+
+
 PRODUCT_VIEW_TO_PURCHASE_SQL = _product_view_sql()
 
 
@@ -316,3 +347,15 @@ SELECT event_id, customer_id, CAST(seq AS INTEGER) AS session_seq,
        session_id AS source_session_id
 FROM n
 """
+
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH s AS (SELECT session_id, timezone('UTC', min(event_timestamp)) AS a, timezone('UTC', max(event_timestamp)) AS b
+           FROM clickstream WHERE event_timestamp IS NOT NULL GROUP BY session_id),
+d AS (SELECT CAST(unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS DATE) AS day, a, b FROM s),
+c AS (SELECT day, greatest(a, CAST(day AS TIMESTAMP)) AS a, b FROM d),
+o AS (SELECT x.day, x.a AS instant, (SELECT count(*) FROM c y WHERE y.day = x.day AND y.a <= x.a AND y.b >= x.a) AS n
+      FROM (SELECT DISTINCT day, a FROM c) x)
+SELECT o.day AS session_date, (SELECT count(*) FROM c WHERE c.day = o.day) AS sessions, max(n) AS peak_sessions,
+       arg_max(instant, (n, -epoch_us(instant))) AS peak_at
+FROM o GROUP BY o.day
+"""

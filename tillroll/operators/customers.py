@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
 from tillroll.functions.sequences import with_previous
-from tillroll.functions.text import lower_trim
+from tillroll.functions.text import lower_trim, trim_white
 
 RFM_AS_OF = dt.date(2025, 1, 1)
 
@@ -165,6 +165,29 @@ def _with_orders_once(body: str) -> str:
     )
 
 
+def repurchase_survival(orders: DataFrame) -> DataFrame:
+    """Kaplan-Meier curve of the days until customers order again, per channel of their first order.
+
+    Customers without a second order count as waiting up to the latest order
+    date of all.  Only two orders per customer reach the window's tasks.
+    """
+    once = orders_once(orders, "customer_id", "order_date", "order_timestamp", "order_channel").where(
+        "customer_id IS NOT NULL AND order_date IS NOT NULL")
+    in_time = Window.partitionBy("customer_id").orderBy("order_date", F.asc_nulls_last("order_timestamp"), "order_id")
+    first = F.col("n") == 1
+    customers = once.withColumn("n", F.row_number().over(in_time)).where("n <= 2").groupBy("customer_id").agg(
+        F.max(F.when(first, F.lower(trim_white("order_channel")))).alias("first_channel"),
+        F.max(F.when(first, F.col("order_date"))).alias("first"), F.max(F.when(~first, F.col("order_date"))).alias("second"))
+    latest = F.lit(once.agg(F.max("order_date")).first()[0]).cast("date")
+    waits = customers.groupBy("first_channel", F.datediff(F.coalesce("second", latest), "first").alias("days")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("second").alias("reordered"))
+    # From here on there is one row per channel and number of days.
+    channel = Window.partitionBy("first_channel")
+    risk = waits.withColumn("at_risk", F.sum("customers").over(channel.orderBy(F.desc("days"))))
+    return risk.withColumn("share_waiting", F.product(1 - F.col("reordered") / F.col("at_risk")).over(channel.orderBy("days"))) \
+        .where("reordered > 0").select("first_channel", "days", "at_risk", "reordered", "share_waiting")
+
+
 # DuckDB statements over the raw tables for the customer analytics.
 CUSTOMER_RFM_SQL = _with_orders_once("""
 SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
@@ -287,3 +310,19 @@ SELECT customer_id, orders, last_order,
          / NULLIF((epoch(last_order) - epoch(first_order)) / (orders - 1) / 86400.0, 0) > 2.0, false) AS at_risk
 FROM c, as_of
 """)
+
+REPURCHASE_SURVIVAL_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, order_timestamp, order_channel FROM retail_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+n AS (SELECT *, row_number() OVER w AS n, lead(order_date) OVER w AS second FROM o
+      WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_timestamp NULLS LAST, order_id)),
+c AS (SELECT lower(trim(order_channel, ' ' || chr(9) || chr(160))) AS first_channel, second IS NOT NULL AS again,
+             coalesce(second, (SELECT max(order_date) FROM o)) - order_date AS days FROM n WHERE n = 1),
+r AS (SELECT first_channel, days, count(*) FILTER (WHERE again) AS reordered,
+             sum(count(*)) OVER (PARTITION BY first_channel ORDER BY days DESC) AS at_risk
+      FROM c GROUP BY first_channel, days)
+SELECT a.first_channel, CAST(a.days AS INTEGER) AS days, CAST(a.at_risk AS BIGINT) AS at_risk, a.reordered,
+       (SELECT product(1 - b.reordered / b.at_risk) FROM r b WHERE b.first_channel = a.first_channel AND b.days <= a.days)
+         AS share_waiting
+FROM r a WHERE a.reordered > 0
+"""

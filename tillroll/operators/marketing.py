@@ -112,6 +112,32 @@ def campaign_attribution(clickstream: DataFrame, orders: DataFrame, days: int =
     )
 
 
+def _words(text: str) -> Column:
+    """Runs of letters, marks and digits, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
+def search_product_match(clickstream: DataFrame, products: DataFrame, best: int = 10) -> DataFrame:
+    """The products whose names match each search term best by BM25, and one row with NULLs for terms that match none.
+
+    Terms meet products through an index of the words in product names.
+    """
+    names = products.where("product_name IS NOT NULL").groupBy("product_id").agg(F.min("product_name").alias("name"))
+    lengths = names.select("product_id", _words("name").alias("words")).select("*", F.size("words").alias("length")).where("length > 0")
+    index = lengths.select("product_id", "length", F.explode("words").alias("word")).groupBy("product_id", "length", "word") \
+        .agg(F.count(F.lit(1)).alias("f"))
+    named = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    n_products, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
+    terms = search_term_report(clickstream).select("term")
+    asked = terms.select("term", F.explode(F.array_distinct(_words("term"))).alias("word"))
+    rarity = F.log1p((F.lit(n_products) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    score = rarity * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(mean_length))
+    matches = asked.join(named, "word").join(index, "word").groupBy("term", "product_id").agg(F.round(F.sum(score), 6).alias("score"))
+    ranked = matches.withColumn("match_rank", F.row_number().over(
+        Window.partitionBy("term").orderBy(F.desc("score"), "product_id"))).where(F.col("match_rank") <= best)
+    return terms.join(ranked, "term", "left").select("term", "match_rank", "product_id", "score")
+
+
 # DuckDB statements over the raw tables for the two reports.
 SEARCH_TERM_REPORT_SQL = r"""
 WITH e AS (SELECT *, regexp_extract(page_url, '[?&]q=([^&#\s\x{00A0}]*)', 1) AS q FROM clickstream
@@ -148,3 +174,18 @@ SELECT coalesce(a.campaign, b.campaign) AS campaign, coalesce(touches, 0) AS tou
        coalesce(orders, 0) AS orders, revenue
 FROM a FULL JOIN b ON a.campaign = b.campaign
 """
+
+SEARCH_PRODUCT_MATCH_SQL = f"""
+WITH p AS (SELECT product_id, regexp_extract_all(lower(min(product_name)), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+') AS words
+           FROM products WHERE product_name IS NOT NULL GROUP BY product_id),
+k AS (SELECT product_id, words, len(words) AS l, avg(len(words)) OVER () AS a, count(*) OVER () AS n_all FROM p WHERE len(words) > 0),
+i AS (SELECT product_id, l, a, n_all, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+      FROM (SELECT *, unnest(words) AS word FROM k) GROUP BY product_id, l, a, n_all, word),
+t AS (SELECT term FROM ({SEARCH_TERM_REPORT_SQL})),
+w AS (SELECT DISTINCT term, unnest(regexp_extract_all(lower(term), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS word FROM t),
+m AS (SELECT term, product_id, round(sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / a)), 6) AS score
+      FROM w JOIN i USING (word) GROUP BY term, product_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY score DESC, product_id) AS match_rank FROM m)
+SELECT t.term, CAST(r.match_rank AS INTEGER) AS match_rank, r.product_id, r.score
+FROM t LEFT JOIN r ON r.term = t.term AND r.match_rank <= 10
+"""

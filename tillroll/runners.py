@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    approx, baskets, clickstream, dimensions, facts, inventory, kpis, marketing, profiles, quality, sales, summaries,
+    approx, baskets, clickstream, dimensions, facts, inventory, journeys, kpis, marketing, profiles, quality, sales, summaries,
 )
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
@@ -565,3 +565,31 @@ def summary_report_file(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'summary_report_file')}/{jobs.REPORT_NAME}.md"
     report.write_report(jobs.report_lines(_star(spark, root).tables()), path)
     return report.read_report(spark, path)
+
+
+def search_product_match(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return marketing.search_product_match(raw.clickstream, raw.products)
+
+
+def purchase_path_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.purchase_path_patterns(RawTables(spark, root).clickstream)
+
+
+def campaign_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return journeys.campaign_removal_effect(raw.clickstream, raw.orders)
+
+
+def campaign_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_dir(spark, 'campaign_audience_overlap')}/daily_audiences"
+    journeys.store_daily_audiences(RawTables(spark, root).clickstream, path)
+    return journeys.campaign_audience_overlap(spark, path)
+
+
+def repurchase_survival(spark: SparkSession, root: str) -> DataFrame:
+    return customers_ops.repurchase_survival(RawTables(spark, root).orders)
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.peak_concurrent_sessions(RawTables(spark, root).clickstream)
