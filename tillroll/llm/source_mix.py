@@ -31,7 +31,7 @@ from tillroll.llm.storage import keep
 REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that fly in one task, and documents of one lane there.
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 2_000
 LANE = 64
 # Short documents that a group leaves undecided, for the last flight to even words out with.
 HELD_BACK = 16
