@@ -295,3 +295,18 @@ def test_pipeline_tells_rows_with_equal_or_no_doc_id_apart(spark):
     assert sorted(x for x in got if x[0] not in (60, None)) == list(enumerate(clean))
     assert [t for i, t in got if i is None] == [_prose(50, 80)]
     assert [t.strip() for t in cut] == sorted([_prose(60, 60), _prose(61, 60)])
+
+
+def test_pipeline_stages_take_any_columns_and_empty_tables(spark):
+    # Columns that bear names which a stage might use itself, and a null text.
+    schema = "row string, doc_id long, text string, lang string, source string, n_chars int, row_ string, class_id int"
+    rows = [("r", i, _prose(i, 80), "xx", None, 7, "s", i) for i in range(12)] + [("r", 20, None, None, None, None, None, None)]
+    rows.append(("r", 13, f"{_prose(13, 60)} {rows[0][2][:200]}", "xx", None, 7, "s", 13))
+    for some, kept in ((rows, {*range(12), 13}), ([], set())):
+        docs = left = spark.createDataFrame(some, schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = corpus_pipeline.keep(stage(spark, left, ""), "test")
+            assert left.dtypes == docs.dtypes
+        got = _by_id(left)
+        assert set(got) == kept
+        assert all(r.n_chars == (len(r.text) if i == 13 else 7) and r.class_id == i and r.row == "r" for i, r in got.items())
