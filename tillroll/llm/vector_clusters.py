@@ -8,7 +8,6 @@ vectors are partitioned.  Tasks send only sums per cluster and component.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
