@@ -1,4 +1,4 @@
-"""Ways through the site: frequent step sequences, campaigns on the way to an order, and their shared audiences."""
+"""Ways through the site: frequent step sequences, moves between products, campaigns on the way to an order, and their shared audiences."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ from tillroll.operators.marketing import url_parameter
 MIN_SUPPORT = 0.02
 # Binary logarithm of the entries of a customer sketch; at 14, errors are mostly below 1% of both audiences together.
 SKETCH_SIZE = 14
+# Share of a product's rank that follows the visitors' moves; the rest goes to all products alike.
+DAMPING = 0.85
+# Greatest relative error of a product's rank.
+RANK_TOLERANCE = 1e-4
 # Stands between the steps of a path that is written as one text.
 _STEP = "\x1f"
 
@@ -63,6 +67,46 @@ def purchase_path_patterns(clickstream: DataFrame, min_support: float = MIN_SUPP
     ).withColumn("purchase_rate", F.col("purchasing_sessions") / F.col("sessions"))
 
 
+def product_moves(clickstream: DataFrame) -> DataFrame:
+    """source, target and moves: how often an event of one product is followed, in its session, by one of another."""
+    events = events_once(clickstream, "session_id", "event_timestamp", "product_id") \
+        .where("product_id IS NOT NULL AND event_timestamp IS NOT NULL").withColumn("day", utc_date("event_timestamp"))
+    return with_previous(events, "session_id", "day", ["event_timestamp", "event_id"], ["product_id"]) \
+        .where("prev_product_id <> product_id") \
+        .groupBy(F.col("prev_product_id").alias("source"), F.col("product_id").alias("target")).agg(F.count(F.lit(1)).alias("moves"))
+
+
+def product_navigation_rank(clickstream: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
+    """Every product with the moves to and from it and its PageRank over them; ranks add up to 1.
+
+    Events are read once and summed up to moves between products; each step of
+    the iteration joins and sums up those.  What the moves don't pass on,
+    because of damping or as a product has none, goes to all products alike.
+    A step brings ranks closer to the solution by at least the damping, so the
+    last change bounds the error that remains.
+    """
+    moves = checkpointed(product_moves(clickstream))
+    outward = moves.groupBy(F.col("source").alias("product_id")).agg(F.sum("moves").alias("moves_out"))
+    inward = moves.groupBy(F.col("target").alias("product_id")).agg(F.sum("moves").alias("moves_in"))
+    products = checkpointed(
+        clickstream.where("product_id IS NOT NULL").select("product_id").distinct()
+        .join(inward, "product_id", "left").join(outward, "product_id", "left").fillna(0, ["moves_in", "moves_out"]))
+    n = products.count()
+    shares = checkpointed(moves.join(outward, F.col("source") == F.col("product_id"))
+                          .select("source", "target", (damping * F.col("moves") / F.col("moves_out")).alias("share")))
+    ranks = products.withColumn("navigation_rank", F.lit(1.0 / max(n, 1)))
+    change = 1.0 if n else 0.0
+    while change * damping / (1 - damping) > tolerance * (1 - damping) / max(n, 1):
+        passed = shares.join(ranks.select(F.col("product_id").alias("source"), "navigation_rank"), "source") \
+            .groupBy(F.col("target").alias("product_id")).agg(F.sum(F.col("share") * F.col("navigation_rank")).alias("received"))
+        step = checkpointed(ranks.join(passed, "product_id", "left").fillna(0.0, ["received"]))
+        rest = (1 - step.agg(F.sum("received")).first()[0]) / n
+        new = F.col("received") + rest
+        change = step.agg(F.sum(F.abs(new - F.col("navigation_rank")))).first()[0]
+        ranks = step.select("product_id", "moves_in", "moves_out", new.alias("navigation_rank"))
+    return ranks
+
+
 def campaign_touches(clickstream: DataFrame) -> DataFrame:
     """event_id, customer_id, event_timestamp and campaign of every campaign click of a known customer, each event once."""
     campaign = url_parameter("page_url", "utm_campaign")

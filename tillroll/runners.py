@@ -19,7 +19,7 @@ from tillroll.operators import (
 from tillroll.operators import customers as customers_ops
 from tillroll.operators import payments as payments_ops
 from tillroll.models import forecast, payment_failure, recommend, repeat_purchase, segments
-from tillroll.plans import export, incremental, jobs, report, star_batches
+from tillroll.plans import erasure, export, incremental, jobs, report, star_batches
 from tillroll.session import run_dir
 from tillroll.sources.catalog import create_database, scan_tables, write_managed_table
 from tillroll.sources.parquet import read_parquet, write_parquet
@@ -593,3 +593,15 @@ def repurchase_survival(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.peak_concurrent_sessions(RawTables(spark, root).clickstream)
+
+
+def product_navigation_rank(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.product_navigation_rank(RawTables(spark, root).clickstream)
+
+
+def inactive_customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Store the three tables that hold customers, then erase the inactive ones from them."""
+    database, folder = _fresh_database(spark, "inactive_customer_erasure")
+    for table in erasure.TABLES:
+        write_managed_table(RawTables(spark, root)[table], table, database)
+    return erasure.erase_inactive_customers(spark, database, f"{folder}/erased_customers")
