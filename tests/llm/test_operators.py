@@ -173,6 +173,70 @@ def test_text_scores_count_training_tokens(docs):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0 and got[i].train_tokens == total
 
 
+@pytest.mark.parametrize("bucket_bytes", [500, 1 << 20])
+def test_text_scores_equal_brute_force(spark, monkeypatch, bucket_bytes):
+    fitted, fit = [], text_scores._fit
+    monkeypatch.setattr(text_scores, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(text_scores, "_fit", lambda *args: fitted.append(fit(*args)) or fitted[-1])
+    # Invented texts: all of TEXTS, each of the first ones twice, and one very long word.
+    texts = [*TEXTS, *TEXTS[:7], "x" + _prose(5, 3000).replace(" ", "") + " end"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = _by_id(text_scores.score_texts(frame, lambda ids: np.array([x % 3 > 0 for x in ids.to_pylist()], bool)))
+
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for t in texts]
+    words = Counter(w for i, own in enumerate(tokens) if i % 3 for w in own)
+    total, new = sum(words.values()), (sum(n == 1 for n in words.values()) + 1) / (sum(words.values()) + 1)
+    followers, bits, known, cells = {}, {}, {}, {}
+    for i, own in enumerate(tokens):
+        for context in zip([None, None, *own], [None, *own], own) if i % 3 else ():
+            followers.setdefault(context[:2], Counter())[context[2]] += 1
+    for i, own in enumerate(tokens):
+        known[i], cells[i], past = 0.0, [], (False, False, False)
+        for a, b, word in zip([None, None, *own], [None, *own], own):
+            # A training text's token is taken off the counts.
+            here = Counter(followers.get((a, b), {}))
+            here.subtract([word] if i % 3 else [])
+            here = +here
+            data = np.frombuffer(word.encode(), np.uint8)
+            spelled = 10 ** fitted[0].log10_probability(data, np.array([0]), np.array([len(data)]))[0]
+            share = (1 - new) * (words[word] - (i % 3 > 0)) / total + new * spelled
+            if not share:
+                share = None
+            if here:
+                n = here.total()
+                cell = (past, sum(n >= x for x in text_scores._SEEN), sum(len(here) / n > x for x in text_scores._VARIETY))
+                cells[i].append((cell, word in here))
+                if i % 3:
+                    bits.setdefault(cell, [0.5, 0.5])[word in here] += 1
+            known[i] = None if share is None or known[i] is None else known[i] + math.log10(here[word] / here.total() if word in here else share)
+            past = (word in here, *past[:2])
+    for i in range(len(texts)):
+        chances = [bits.get(c, [0.5, 0.5])[seen] / sum(bits.get(c, [0.5, 0.5])) for c, seen in cells[i]]
+        assert math.isfinite(got[i].score)
+        if known[i] is not None:
+            assert got[i].score == pytest.approx(known[i] + sum(map(math.log10, chances)), rel=1e-5)
+    assert sum(x is None for x in known.values()) <= 1
+
+
+def test_text_scores_know_the_order_of_words_and_copies(spark):
+    # Invented texts from a chain of words.  Text 0 has words in random order; the last two are its copy and its words shuffled.
+    random = np.random.default_rng(8)
+    names = [_prose(100 + i, 1) for i in range(60)]
+    def text() -> str:
+        at, found = 0, []
+        for _ in range(150):
+            at = (3 * at + int(random.integers(1, 4))) % 60
+            found.append(names[at])
+        return " ".join(found)
+    texts = [" ".join(random.choice(names, 150)), *[text() for _ in range(149)]]
+    shuffled = " ".join(random.permutation(texts[0].split(" ")))
+    frame = spark.createDataFrame([*enumerate([*texts, texts[0], shuffled])], "doc_id long, text string")
+    got = _by_id(text_scores.score_texts(frame, lambda ids: np.array([x < 100 for x in ids.to_pylist()], bool)))
+    held_out = [got[i] for i in range(100, 150)]
+    assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
+    assert got[150].score > 0.5 * got[151].score
+
+
 def test_packing_places_every_token_once(spark):
     sizes = [int(x) for x in np.random.default_rng(3).integers(0, 30_000, 300)]
     counts = spark.createDataFrame([*enumerate(sizes), (None, 5)], "doc_id long, n_tokens long")

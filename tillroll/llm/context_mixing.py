@@ -1,4 +1,4 @@
-"""A language model that mixes bit predictors of hashed contexts.
+"""A model of how words are spelled, which mixes bit predictors of hashed contexts.
 
 The model reads a token byte by byte and bit by bit.  Each context, such as
 the last two bytes, has predicted the bits that followed it in the training
@@ -20,47 +20,69 @@ SLOT_BITS = 20
 ORDERS = (1, 2, 3, 5, 0)
 # Ends every token, so that a token and a longer one are told apart.
 TOKEN_END = 32
+# Bytes of a token that are predicted one after another; the pieces of a longer one go side by side.
+PIECE_BYTES = 64
 LEVELS = 33
 _K = [np.uint32(k) for k in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1)]
 
 
-def walk(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray]]:
-    """Per bit: tokens still going, the bit's place, the slot in each context's table, and the bits.
+class Lanes:
+    """Tokens side by side, those with most steps first; a long one is cut into pieces that know the bytes before them.
 
-    Tokens must be in falling order of size; those still going are the first.
+    `owner` has the token of every lane.
     """
-    tail = np.zeros(len(sizes), np.uint64)
-    start = np.zeros(len(sizes), np.uint32)
-    for at in range(int(sizes[0]) + 1 if len(sizes) else 0):
-        n = int(np.searchsorted(-sizes, -at, side="right"))
-        byte = np.full(n, TOKEN_END, np.uint32)
-        inside = int(np.searchsorted(-sizes, -at, side="left"))
-        byte[:inside] = data[starts[:inside] + at]
-        contexts = []
-        for i, order in enumerate(ORDERS):
-            seen = tail[:n] & np.uint64((1 << 8 * order) - 1) if order else start[:n].astype(np.uint64)
-            key = (seen * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-            contexts.append(key * _K[i] + np.uint32(min(at, max(order, 1))))
-        node = np.ones(n, np.uint32)
-        for place in range(7, -1, -1):
-            bit = byte >> np.uint32(place) & np.uint32(1)
-            spread = node * _K[0]
-            slots = []
-            for key in contexts:
-                slot = (key ^ spread) * _K[1]
-                slot ^= slot >> np.uint32(15)
-                slots.append((slot * _K[2]) >> np.uint32(32 - SLOT_BITS))
-            yield n, place, slots, bit
-            node = node << np.uint32(1) | bit
-        tail[:n] = tail[:n] << np.uint64(8) | byte
-        start[:n] = (start[:n] ^ byte) * _K[3] + np.uint32(1)
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        pieces = np.maximum(1, -(-sizes // PIECE_BYTES))
+        owner = np.repeat(np.arange(len(sizes)), pieces)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        left = sizes[owner] - number * PIECE_BYTES
+        # The last piece has one more step, for the end of the token.
+        steps = np.where(left <= PIECE_BYTES, left + 1, PIECE_BYTES)
+        order = np.argsort(-steps, kind="stable")
+        self.data, self.owner, self.steps = data, owner[order], steps[order]
+        self.starts = (starts[owner] + number * PIECE_BYTES)[order]
+        self.sizes = np.minimum(left, PIECE_BYTES)[order]
+        self.continued = number[order] > 0
+
+    def walk(self) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray]]:
+        """Per bit: lanes still going, the bit's place, the slot in each context's table, and the bits."""
+        data, later = self.data, np.flatnonzero(self.continued)
+        tail = np.zeros(len(self.steps), np.uint64)
+        for back in range(8, 0, -1):
+            tail[later] = tail[later] << np.uint64(8) | data[self.starts[later] - back]
+        start = tail.astype(np.uint32) * _K[4]
+        before = np.where(self.continued, 8, 0)
+        for at in range(int(self.steps[0]) if len(self.steps) else 0):
+            n = int(np.searchsorted(-self.steps, -at, side="left"))
+            byte = np.full(n, TOKEN_END, np.uint32)
+            inside = np.flatnonzero(self.sizes[:n] > at)
+            byte[inside] = data[self.starts[inside] + at]
+            contexts = []
+            for i, order in enumerate(ORDERS):
+                seen = tail[:n] & np.uint64((1 << 8 * order) - 1) if order else start[:n].astype(np.uint64)
+                key = (seen * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+                contexts.append(key * _K[i] + np.minimum(before[:n] + at, max(order, 1)).astype(np.uint32))
+            node = np.ones(n, np.uint32)
+            for place in range(7, -1, -1):
+                bit = byte >> np.uint32(place) & np.uint32(1)
+                spread = node * _K[0]
+                slots = []
+                for key in contexts:
+                    slot = (key ^ spread) * _K[1]
+                    slot ^= slot >> np.uint32(15)
+                    slots.append((slot * _K[2]) >> np.uint32(32 - SLOT_BITS))
+                yield n, place, slots, bit
+                node = node << np.uint32(1) | bit
+            tail[:n] = tail[:n] << np.uint64(8) | byte
+            start[:n] = (start[:n] ^ byte) * _K[3] + np.uint32(1)
 
 
 def count_bits(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, times: np.ndarray, tables: np.ndarray) -> None:
     """Add tokens, each seen so many times, to the tables of shape (contexts, slots * 2)."""
-    order = np.argsort(-sizes, kind="stable")
-    times = times[order].astype(tables.dtype)
-    for n, _, slots, bit in walk(data, starts[order], sizes[order]):
+    lanes = Lanes(data, starts, sizes)
+    times = times[lanes.owner].astype(tables.dtype)
+    for n, _, slots, bit in lanes.walk():
         for table, slot in zip(tables, slots):
             np.add.at(table, slot * np.uint32(2) + bit, times[:n])
 
@@ -95,8 +117,8 @@ class Mixer:
         The token at hand is taken off the counts first, as if it were new.
         """
         for low in range(0, len(sizes), lanes):
-            own = low + np.argsort(-sizes[low: low + lanes], kind="stable")
-            for n, place, slots, bit in walk(data, starts[own], sizes[own]):
+            own = slice(low, low + lanes)
+            for n, place, slots, bit in Lanes(data, starts[own], sizes[own]).walk():
                 x = []
                 for i, slot in enumerate(slots):
                     zeros, ones = self.zeros[i][slot] - (bit == 0), self.ones[i][slot] - (bit == 1)
@@ -135,8 +157,9 @@ class Mixer:
         order = np.argsort(-sizes, kind="stable")
         for low in range(0, len(order), lanes):
             own = order[low: low + lanes]
-            total = np.zeros(len(own))
-            for n, place, slots, bit in walk(data, starts[own], sizes[own]):
+            going = Lanes(data, starts[own], sizes[own])
+            total = np.zeros(len(going.owner))
+            for n, place, slots, bit in going.walk():
                 gate = self.seen[slots[-1]].astype(np.int64) + place
                 weights = self.weights[gate]
                 mixed = np.zeros(n, np.float32)
@@ -145,5 +168,5 @@ class Mixer:
                     mixed += x[:, 0] * weights[:, 2 * i] + x[:, 1] * weights[:, 2 * i + 1]
                 fixed = (mixed + self._corrected(gate, *self._spot(mixed))) / 2
                 total[:n] -= np.logaddexp(0, np.where(bit == 1, -fixed, fixed))
-            out[own] = total / np.log(10)
+            out[own] = np.bincount(going.owner, total, len(own)) / np.log(10)
         return out
