@@ -116,3 +116,21 @@ def test_a_late_message_of_a_timely_payment_ends_an_alert(spark, tmp_path):
         found = alerts.write_unpaid_alerts(spark, paths, str(tmp_path / "alerts"), days(30)).collect()
         assert {r.order_id for r in found} == left and len(found) == len(left)
     assert alerts.write_unpaid_alerts(spark, paths, str(tmp_path / "alerts"), days(4)).isEmpty()
+
+
+def test_sessions_take_no_python_per_customer_and_merge_over_late_events(spark, tmp_path):
+    # Made-up clicks; the ones of the second file come late and bridge a gap, over midnight too.
+    at = lambda minute: dt.datetime(2024, 3, 1, 23, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    files = [[("E-1", "C-1", 0), ("E-2", "C-1", 60), ("E-3", "C-1", 91), ("E-4", "C-2", 5), ("E-5", None, 5)],
+             [("E-6", "C-1", 30), ("E-1", "C-1", 0), ("E-7", "C-2", 35.5)]]
+    source, paths = str(tmp_path / "clicks"), views.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    for clicks in files:
+        rows = [(e, c, "S", "Purchase" if e == "E-6" else "view", at(m)) for e, c, m in clicks]
+        spark.createDataFrame(rows, "event_id string, customer_id string, session_id string, event_type string, "
+                                    "event_timestamp timestamp").coalesce(1).write.mode("append").parquet(source)
+        events = stream_raw(spark, source, "clickstream")
+        plan = views.session_pieces(events)._jdf.queryExecution().analyzed().toString()
+        assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+        views.update_session_windows(events, paths)
+    expected = [("C-1", at(0), at(60), 3, 1), ("C-1", at(91), at(91), 1, 0), ("C-2", at(5), at(5), 1, 0), ("C-2", at(35.5), at(35.5), 1, 0)]
+    assert_same_rows(views.session_windows(spark, paths).collect(), expected)

@@ -11,23 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from tillroll.functions.dates import utc_date
+
 from tillroll.functions.text import lower_trim
-from tillroll.session import ship_package
 from tillroll.operators.facts import fact_clickstream
 from tillroll.streaming.changelog import changelog_writer, read_latest
 from tillroll.streaming.source import LATE_EVENT_DELAY, run_available
@@ -121,139 +108,48 @@ def event_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # Session windows --------------------------------------------------------------------
 
-SESSION_OUTPUT = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("start_us", LongType()),
-        StructField("end_us", LongType()),
-        StructField("events", LongType()),
-        StructField("purchases", LongType()),
-        StructField("retired", BooleanType()),
-    ]
-)
-SESSION_STATE = StructType(
-    [
-        StructField("starts", ArrayType(LongType())),
-        StructField("ends", ArrayType(LongType())),
-        StructField("events", ArrayType(LongType())),
-        StructField("purchases", ArrayType(LongType())),
-    ]
-)
-
-
-def _merge_sessions(sessions: list[list[int]], gap_us: int) -> list[list[int]]:
-    """Merge [start, end, events, purchases] intervals closer than the gap (times in microseconds)."""
-    merged: list[list[int]] = []
-    for s in sorted(sessions):
-        if merged and s[0] - merged[-1][1] <= gap_us:
-            last = merged[-1]
-            last[1] = max(last[1], s[1])
-            last[2] += s[2]
-            last[3] += s[3]
-        else:
-            merged.append(list(s))
-    return merged
-
-
-def _intervals(events: pd.DataFrame, gap_us: int) -> list[list[int]]:
-    """[start, end, events, purchases] for each run of events closer than the gap."""
-    events = events.sort_values("ts_us")
-    time = events["ts_us"].to_numpy()
-    first = np.flatnonzero(np.append(True, np.diff(time) > gap_us))
-    last = np.append(first[1:], len(time)) - 1
-    purchases = np.add.reduceat(events["is_purchase"].to_numpy(dtype="int64"), first)
-    return np.column_stack([time[first], time[last], last - first + 1, purchases]).tolist()
-
-
-def _session_update(key, batches, state):
-    """Fold a customer's new events of one day into the sessions of that day.
-
-    Emits every session that changed and, for sessions absorbed into an
-    earlier one by a late event, a retired row under the old start.  Sessions
-    that can no longer change (their end plus the gap is behind the
-    watermark) leave the state.
+def session_pieces(events: DataFrame) -> DataFrame:
+    """First and last event, events and purchases of each customer in every half hour.
+
+    Events in one half hour are less than the gap apart, so a piece is never
+    split between sessions, whatever arrives later.
     """
-    gap_us = SESSION_GAP_SECONDS * 1_000_000
-    customer = key[0]
-    old = []
-    if state.exists:
-        starts, ends, events, purchases = state.get
-        old = [[s, e, n, p] for s, e, n, p in zip(starts, ends, events, purchases)]
-    merged = old
-    for pdf in batches:
-        if len(pdf):
-            merged = _merge_sessions(merged + _intervals(pdf, gap_us), gap_us)
-    old_by_start = {s[0]: s for s in old}
-    new_starts = {s[0] for s in merged}
-    rows = []
-    for s in merged:
-        if old_by_start.get(s[0]) != s:
-            rows.append((customer, s[0], s[1], s[2], s[3], False))
-    for s in old:
-        if s[0] not in new_starts:
-            rows.append((customer, s[0], s[1], s[2], s[3], True))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    open_sessions = [s for s in merged if s[1] + gap_us >= watermark_us]
-    if open_sessions:
-        state.update(
-            (
-                [s[0] for s in open_sessions],
-                [s[1] for s in open_sessions],
-                [s[2] for s in open_sessions],
-                [s[3] for s in open_sessions],
-            )
+    return (
+        _deduplicated_events(events.where(F.col("customer_id").isNotNull()))
+        .groupBy("customer_id", F.window("event_timestamp", f"{SESSION_GAP_SECONDS} seconds"))
+        .agg(
+            F.min("event_timestamp").alias("first_event"),
+            F.max("event_timestamp").alias("last_event"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.lower("event_type") == "purchase").alias("purchases"),
         )
-        state.setTimeoutTimestamp(max(s[1] for s in open_sessions) // 1000 + gap_us // 1000 + 1)
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in SESSION_OUTPUT.fields])
+        .select("customer_id", F.col("window.start").alias("half_hour"), "first_event", "last_event", "events", "purchases")
+    )
 
 
 def update_session_windows(events: DataFrame, paths: StreamPaths) -> None:
-    """Maintain each customer's activity sessions (30-minute inactivity gap).
+    """Maintain what each customer's activity sessions (30-minute inactivity gap) are made of.
 
-    State is kept per customer and UTC day, so that a customer with very many
-    events is spread over tasks; session_windows joins what midnight parts.
+    A customer with very many events is spread over tasks by half hours;
+    session_windows joins them, also where a late event bridges a gap.
     """
-    ship_package(events.sparkSession)
-    keyed = (
-        _deduplicated_events(events.where(F.col("customer_id").isNotNull()))
-        .select(
-            "customer_id",
-            "event_timestamp",
-            F.unix_micros("event_timestamp").alias("ts_us"),
-            F.coalesce(F.lower("event_type") == "purchase", F.lit(False)).alias("is_purchase"),
-            utc_date("event_timestamp").alias("day"),
-        )
-        .groupBy("customer_id", "day")
-        .applyInPandasWithState(
-            _session_update, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    run_available(start_changelog(keyed, paths))
+    run_available(start_changelog(session_pieces(events), paths))
 
 
 def session_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    pieces = read_latest(spark, paths.output, ["customer_id", "start_us"]).where(~F.col("retired"))
-    in_order = Window.partitionBy("customer_id").orderBy("start_us")
-    apart = F.col("start_us") - F.lag("end_us").over(in_order) > F.lit(SESSION_GAP_SECONDS * 1_000_000)
+    pieces = read_latest(spark, paths.output, ["customer_id", "half_hour"])
+    in_order = Window.partitionBy("customer_id").orderBy("half_hour")
+    gap = F.unix_micros("first_event") - F.unix_micros(F.lag("last_event").over(in_order))
     sessions = (
-        pieces.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+        pieces.withColumn("starts", F.coalesce(gap > SESSION_GAP_SECONDS * 1_000_000, F.lit(True)).cast("int"))
         .withColumn("session", F.sum("starts").over(in_order))
         .groupBy("customer_id", "session")
         .agg(
-            F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+            F.min("first_event").alias("session_start"), F.max("last_event").alias("session_end"),
             F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
         )
     )
-    return sessions.select(
-        "customer_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        "events",
-        "purchases",
-    )
+    return sessions.drop("session")
 
 
 # Orders ---------------------------------------------------------------------------
