@@ -18,10 +18,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillroll.llm import (
-    byte_bpe, language, near_duplicates, packing, quality, repeated_passages, simple8b, text_scores, token_counts,
-    token_files, top_vectors,
+    byte_bpe, context_mixing, language, near_duplicates, packing, quality, repeated_passages, simple8b, text_scores,
+    token_counts, token_files, top_vectors,
 )
 from tillroll.llm.graph import components
+from tillroll.llm.text import hash_strings
 from tillroll.llm.word_tokens import read_definition
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, words string"
@@ -218,6 +219,22 @@ def test_text_scores_equal_brute_force(spark, monkeypatch, bucket_bytes):
     assert sum(x is None for x in known.values()) <= 1
 
 
+def test_spelling_is_learned_from_every_byte_of_every_training_word(spark, monkeypatch):
+    fitted, fit = [], text_scores._fit
+    monkeypatch.setattr(text_scores, "_fit", lambda *args: fitted.append(fit(*args)) or fitted[-1])
+    # Invented words, one of them longer than a piece.
+    words = sorted({*_prose(9, 400).split(), "y" * 150})
+    frame = spark.createDataFrame([(i, w) for i, w in enumerate([*words, *words[:5]])], "doc_id long, text string").repartition(3)
+    text_scores.score_texts(frame, lambda ids: np.ones(len(ids), bool))
+    encoded = sorted((w.encode() for w in [*words, "\n"]), key=lambda w: int(hash_strings(pa.array([w.decode()]))[0]))
+    sizes = np.array([*map(len, encoded)])
+    data, starts, tables = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum(sizes) - sizes, context_mixing.empty_tables()
+    context_mixing.count_bits(data, starts, sizes, np.ones(len(sizes)), tables)
+    expected = context_mixing.Mixer(tables)
+    expected.learn(data, starts, sizes)
+    assert np.allclose(fitted[0].learned(), expected.learned(), atol=1e-5)
+
+
 def test_text_scores_know_the_order_of_words_and_copies(spark):
     # Invented texts from a chain of words.  Text 0 has words in random order; the last two are its copy and its words shuffled.
     random = np.random.default_rng(8)
