@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 
 from tests.conftest import data_root, duck_for
 from tillroll import runners
-from tillroll.models import forecast
+from tillroll.models import customer_matches, forecast
 from tillroll.sources.tables import RawTables
 
 
@@ -136,3 +138,16 @@ def test_repeat_purchases_rank_no_worse_than_order_counts(spark):
     scored = scored.reindex(orders.index)
     assert area(scored) >= area(orders["n"]), (area(scored), area(orders["n"]))
     assert abs(scored.mean() - again.mean()) <= 0.05, (scored.mean(), again.mean())
+
+
+def test_candidate_pairs_are_compared_once_and_travel_without_details(spark):
+    # Made-up customers: the first two share all keys, and the second has two registrations.
+    columns = "customer_id string, first_name string, last_name string, phone_number string, email string, city string"
+    people = customer_matches.registrations(spark.createDataFrame([
+        ("C-1", "Ann", "Miller", "555-0100-11", "a@example.com", "Rome"), ("C-2", "Ann", "Miller", "555-0100-11", "a@example.com", "Rome"),
+        ("C-2", "Ann", "Miller", "555-0100-11", "a@example.com", None), ("C-3", "Bob", "Stone", "777-0200-22", None, "Oslo")], columns))
+    compared = customer_matches._compare_once(customer_matches.candidate_pairs(people))
+    assert sorted(tuple(r) for r in compared.collect()) == [("C-1", "C-2", 2, 2, 2, 2, -1), ("C-1", "C-2", 2, 2, 2, 2, 2)]
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.search(r"Aggregate \[(.*?)\]", plan)[1]
+    assert set(re.findall(r"(\w+)#", grouped)) == {"customer_a", "customer_b", "hash_a", "hash_b", *customer_matches.DETAILS}

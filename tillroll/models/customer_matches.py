@@ -50,14 +50,14 @@ def _blocking_keys() -> list[Column]:
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
-    """Pairs of registrations under different ids that share a key, as structs a and b, each once."""
+    """Pairs of registrations under different ids that share a key, as structs a and b, once for each key they share."""
     person = F.struct("customer_id", *DETAILS)
     keyed = people.select(person.alias("person"), F.explode(F.array_compact(F.array(*_blocking_keys()))).alias("key"))
     large = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_SIZE).select("key", F.lit(True).alias("large"))
     finer = F.concat_ws("|", "key", "person.last_name", "person.phone", "person.city")
     blocks = keyed.join(large, "key", "left").select("person", F.when(F.col("large"), finer).otherwise(F.col("key")).alias("key"))
     return blocks.select("key", F.col("person").alias("a")).join(blocks.select("key", F.col("person").alias("b")), "key") \
-        .where("a.customer_id < b.customer_id").select("a", "b").distinct()
+        .where("a.customer_id < b.customer_id").select("a", "b")
 
 
 def _agreement(detail: str) -> Column:
@@ -70,6 +70,21 @@ def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a.customer_id").alias("customer_a"), F.col("b.customer_id").alias("customer_b"), *map(_agreement, DETAILS))
 
 
+def _compare_once(pairs: DataFrame) -> DataFrame:
+    """Each different pair's agreement.  Pairs are told apart by hashes, so that no names and addresses travel with them."""
+    marked = pairs.select("*", *[_details_hash(side).alias(f"hash_{side}") for side in ("a", "b")])
+    compared = marked.select(
+        F.col("a.customer_id").alias("customer_a"), F.col("b.customer_id").alias("customer_b"), "hash_a", "hash_b",
+        *[_agreement(d).cast("byte").alias(d) for d in DETAILS])
+    return compared.distinct().select("customer_a", "customer_b", *[F.col(d).cast("int").alias(d) for d in DETAILS])
+
+
+def _details_hash(side: str) -> Column:
+    """The hash skips NULLs; the flags tell which details they are in."""
+    details = [F.col(f"{side}.{d}") for d in DETAILS]
+    return F.xxhash64(*details, *[d.isNull() for d in details])
+
+
 def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The patterns of agreement and their numbers: at most four levels per detail, however many pairs there are."""
     found = compared.groupBy(*DETAILS).count().collect()
@@ -122,7 +137,7 @@ def customer_fuzzy_matches(customers: DataFrame, threshold: float = MATCH) -> Da
     An id with several registrations counts by the best of them.
     """
     people = registrations(customers).persist()
-    compared = _compare(candidate_pairs(people)).persist()
+    compared = _compare_once(candidate_pairs(people)).persist()
     try:
         n = people.count()
         patterns, counts = _patterns(compared)
