@@ -11,6 +11,7 @@ import random
 import pytest
 
 from tests.conftest import assert_same_rows
+from tillroll import runners
 from tillroll.operators import facts
 from tillroll.plans import star_batches
 from tillroll.sources.schemas import raw_schema
@@ -81,3 +82,17 @@ def test_a_batch_leaves_other_months_in_place(spark, tmp_path):
     gone = {p.parent for p in before - files()}
     assert {p.name for p in gone} == {f"order_month={dated[5].month}"}
     assert star_batches.read_facts(spark, str(tmp_path))["fact_orders"].where("amount_paid = 9").count() >= 1
+
+
+def test_a_table_is_cut_into_batches_without_moving_its_rows(spark, tmp_path):
+    rows = _rows(1)["payments"]
+    spark.createDataFrame(rows, raw_schema("payments")).repartition(3).write.parquet(f"{tmp_path}/payments.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        parts = runners._in_file_order(spark, str(tmp_path), "payments", 2)
+        plan = parts[0]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert_same_rows([r for part in parts for r in part.collect()], rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

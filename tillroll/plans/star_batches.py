@@ -5,16 +5,15 @@ of the batches that are loaded.  fact_orders and fact_order_items are
 partitioned by order month, fact_clickstream by batch.
 
 An order, its payments and its lines may come in different batches, in any
-order.  A batch therefore rebuilds the facts of exactly the orders that it
-names, from all raw rows of those orders, and writes anew only the months that
-hold them.  These months are first written aside, complete; only then do they
-replace the stored ones.  A load that was stopped can so be run again at any
-point.
+order.  A batch therefore builds anew exactly the months that hold or held the
+orders that it names, from the raw rows of all batches.  These months are first
+written aside, complete; only then do they replace the stored ones.  A load that
+was stopped can so be run again at any point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,8 @@ from tillroll.sources.parquet import is_complete, path_exists
 from tillroll.sources.schemas import raw_schema
 
 ORDER_TABLES = ("retail_orders", "payments", "order_items")
+# Months are written twice for each batch that touches them, so small files matter more than fast ones.
+COMPRESSION = "zstd"
 
 
 def load_batch(spark: SparkSession, root: str, number: int, rows: Mapping[str, DataFrame], products: DataFrame) -> None:
@@ -37,18 +38,20 @@ def load_batch(spark: SparkSession, root: str, number: int, rows: Mapping[str, D
     if is_complete(spark, f"{root}/ledger/batch={number}"):
         return
     for name in ORDER_TABLES:
-        rows[name].write.mode("overwrite").parquet(f"{root}/raw/{name}/batch={number}")
-    facts.fact_clickstream(rows["clickstream"]).write.mode("overwrite").parquet(f"{root}/fact_clickstream/batch={number}")
+        rows[name].write.mode("overwrite").parquet(f"{root}/raw/{name}/batch={number}", compression=COMPRESSION)
+    facts.fact_clickstream(rows["clickstream"]).write.mode("overwrite").parquet(
+        f"{root}/fact_clickstream/batch={number}", compression=COMPRESSION)
 
-    orders, payments, items = (
-        spark.read.schema(raw_schema(name)).parquet(f"{root}/raw/{name}") for name in ORDER_TABLES)
-    named = {name: rows[name].select("order_id") for name in ORDER_TABLES}
+    raw = {name: spark.read.schema(raw_schema(name)).parquet(f"{root}/raw/{name}") for name in ORDER_TABLES}
+    orders, payments, items = raw.values()
+    named = {name: table.where(F.col("batch") == number).select("order_id") for name, table in raw.items()}
     _replace_orders(
         spark, root, "fact_orders", number, named["retail_orders"].union(named["payments"]).distinct(),
-        lambda own: facts.fact_orders(own(orders), own(payments)))
+        facts.fact_orders(orders, payments))
     _replace_orders(
         spark, root, "fact_order_items", number, named["retail_orders"].union(named["order_items"]).distinct(),
-        lambda own: facts.fact_order_items(own(items), own(orders), products))
+        facts.fact_order_items(items, orders, products)
+        .withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")}))
     spark.range(1).write.mode("overwrite").parquet(f"{root}/ledger/batch={number}")
 
 
@@ -72,34 +75,21 @@ def daily_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(name).alias("fact_table"), "activity_date", "row_count", "amount") for name, day, amount in parts))
 
 
-def _replace_orders(
-    spark: SparkSession, root: str, name: str, number: int, changed: DataFrame,
-    build: Callable[[Callable[[DataFrame], DataFrame]], DataFrame],
-) -> None:
-    """Rebuild a fact table's rows of the changed orders, and rewrite the months that hold or held them.
+def _replace_orders(spark: SparkSession, root: str, name: str, number: int, changed: DataFrame, built: DataFrame) -> None:
+    """Write anew the months of a fact table that hold or held rows of the changed orders.
 
-    `build` makes the rows; it is given a function that picks the changed orders' rows from a raw table.
+    `built` is the whole fact table as the raw rows now give it; only the rows of these months are worked out.
     """
     path, aside = f"{root}/{name}", f"{root}/changes/{name}"
-    keys = changed.select(F.col("order_id").alias("changed_id"))
-
-    def pick(table: DataFrame, how: str = "left_semi") -> DataFrame:
-        return table.join(keys, table["order_id"].eqNullSafe(keys["changed_id"]), how)
-
-    rebuilt = build(pick)
-    if name != "fact_orders":
-        rebuilt = rebuilt.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
-    schema = rebuilt.schema
+    keys, schema = changed.select(F.col("order_id").alias("changed_id")), built.schema
     if not _is_ready(spark, aside, number):
-        rebuilt.write.mode("overwrite").parquet(f"{aside}/rebuilt")
-        rebuilt = spark.read.schema(schema).parquet(f"{aside}/rebuilt")
-        stored = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else rebuilt.limit(0)
-        touched = pick(stored).select(*MONTH_PARTITIONS).union(rebuilt.select(*MONTH_PARTITIONS)).distinct()
-        months = touched.collect()  # as few as the months of the orders in one batch
+        tables = [built] + ([spark.read.schema(schema).parquet(path)] if path_exists(spark, path) else [])
+        touched = reduce(DataFrame.union, (
+            t.join(keys, t["order_id"].eqNullSafe(keys["changed_id"]), "left_semi").select(*MONTH_PARTITIONS) for t in tables))
+        months = touched.distinct().collect()  # as few as the months of the orders in one batch
         if not months:
             return
-        kept = pick(stored.where(_in_months(months)), "left_anti")
-        _write_months(kept.unionByName(rebuilt), f"{aside}/months", "static")
+        _write_months(built.where(_in_months(months)).hint("rebalance", *MONTH_PARTITIONS), f"{aside}/months", "static")
         ready = spark.createDataFrame([(number, *m) for m in months], "batch int, order_year int, order_month int")
         ready.coalesce(1).write.mode("overwrite").parquet(f"{aside}/ready")
 
@@ -115,9 +105,12 @@ def _replace_orders(
 
 
 def _write_months(rows: DataFrame, path: str, replace: str) -> None:
-    """Write rows by month, each in few files; replace all months ("static") or only those with rows ("dynamic")."""
-    rows.hint("rebalance", *MONTH_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", replace) \
-        .partitionBy(*MONTH_PARTITIONS).parquet(path)
+    """Write rows by month; replace all months ("static") or only those with rows ("dynamic").
+
+    Each task writes a file for every month that it has rows of, so rows of a month should lie together.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy(*MONTH_PARTITIONS) \
+        .parquet(path, compression=COMPRESSION)
 
 
 def _is_ready(spark: SparkSession, aside: str, number: int) -> bool:

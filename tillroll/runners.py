@@ -395,7 +395,8 @@ def _in_file_order(spark: SparkSession, root: str, table: str, batches: int) ->
         "file_path", (F.sum("count").over(in_order) - F.col("count")).alias("before"),
         F.sum("count").over(Window.partitionBy()).alias("total"))
     number = F.floor((F.col("before") + F.col("row_index")) * batches / F.col("total"))
-    numbered = rows.join(before, "file_path").withColumn("batch", number)
+    # One row per file, told to Spark as small: it would otherwise send every raw row to its file's task first.
+    numbered = rows.join(F.broadcast(before), "file_path").withColumn("batch", number)
     return [conform(numbered.where(F.col("batch") == i), table) for i in range(batches)]
 
 
