@@ -125,6 +125,15 @@ def test_empty_table_keeps_its_columns_in_the_null_profile(spark):
     assert rows[("none", "id")] == rows[("none", "note")] == (0, 0, 0, 0)
 
 
+def test_null_profile_reads_each_column_by_itself(spark):
+    from tillroll.operators.quality import column_null_profile
+
+    table = spark.createDataFrame([("a", 1.5), ("b", None)], "id string, amount double")
+    plan = column_null_profile({"some": table})._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan  # one task would hold the distinct values of all columns at once
+    assert "Aggregate [column_no" in plan
+
+
 def test_padded_store_positions_have_a_stock_cover(spark):
     from tillroll.operators.inventory import store_stock_cover
 

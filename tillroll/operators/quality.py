@@ -1,13 +1,13 @@
 """Raw data quality reports: profiles, duplicate keys, orphans, quarantine and text hygiene.
 
-Reports over many columns first unpivot each table into (column, value)
-rows and aggregate per distinct value, so one shuffle with map-side
-combining serves every column of a table.
+The column profile turns all tables into (column, value) rows and aggregates
+per distinct value, so one shuffle with map-side combining serves every column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,43 +53,30 @@ def _as_text(df: DataFrame, name: str):
     return c.cast("string")
 
 
-def _unpivot(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, is_string, value) for every cell of a table."""
-    cells = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(isinstance(f.dataType, StringType)).alias("is_string"),
-            _as_text(df, f.name).alias("value"),
-        )
-        for f in df.schema.fields
-    ]
-    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("c")).select(
-        "table_name", "c.column_name", "c.is_string", "c.value"
-    )
-
-
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blanks and exact distinct values of every column of every table."""
-    parts = [_unpivot(tables[t], t) for t in tables]
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    per_value = cells.groupBy("table_name", "column_name", "is_string", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    # Every column starts with a count of zero, so that an empty table has its rows too.
-    columns = [(t, f.name, isinstance(f.dataType, StringType), None, 0) for t in tables for f in tables[t].schema.fields]
-    per_value = per_value.unionByName(cells.sparkSession.createDataFrame(
-        columns, "table_name string, column_name string, is_string boolean, value string, n bigint"))
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+    """Rows, NULLs, blanks and exact distinct values of every column of every table.
+
+    Tasks hold one entry for each distinct value.  To keep them small, each column is read by tasks of its own, and
+    entries carry its number and not its names.
+    """
+    fields = [(t, f) for t in tables for f in tables[t].schema.fields]
+    cells = reduce(DataFrame.union, (
+        tables[t].select(F.lit(i).alias("column_no"), _as_text(tables[t], f.name).alias("value"))
+        for i, (t, f) in enumerate(fields)))
+    counts = cells.groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("column_no").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
-        F.when(
-            F.max("is_string"),
-            F.coalesce(F.sum(F.when(blank_text("value"), F.col("n"))), F.lit(0)),
-        ).cast("bigint").alias("blank_count"),
+        F.sum(F.when(blank_text("value"), F.col("n"))).alias("blank_count"),
     )
+    # An empty table has no cells, but a row for each column too.
+    names = cells.sparkSession.createDataFrame(
+        [(i, t, f.name, isinstance(f.dataType, StringType)) for i, (t, f) in enumerate(fields)],
+        "column_no int, table_name string, column_name string, is_string boolean")
+    number = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts.columns[1:]}
+    return names.join(F.broadcast(counts), "column_no", "left").select(
+        "table_name", "column_name", number["row_count"].alias("row_count"), number["null_count"].alias("null_count"),
+        number["distinct_count"].alias("distinct_count"), F.when(F.col("is_string"), number["blank_count"]).alias("blank_count"))
 
 
 def duplicate_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
