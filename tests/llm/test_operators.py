@@ -235,6 +235,22 @@ def test_spelling_is_learned_from_every_byte_of_every_training_word(spark, monke
     assert np.allclose(fitted[0].learned(), expected.learned(), atol=1e-5)
 
 
+def test_word_places_of_every_shard_take_little_room():
+    # Invented words; every shard has half of them.
+    words = np.array(sorted({f"w{x}" for x in np.random.default_rng(2).integers(0, 10**9, 20_000)}))
+    words = words[np.argsort(hash_strings(pa.array(words)))]
+    shards = [words[np.random.default_rng(i).random(len(words)) < 0.5] for i in range(8)]
+    asked = [text_scores._pack_words(pa.array(x), np.ones(len(x), np.int64)) for x in shards]
+    got = text_scores._gather(pa.table({"shard": range(8), "bucket": [0] * 8, "payload": asked}))
+    data, offsets, times = text_scores._unpack_words(got["words"][0].as_py())
+    distinct = np.array([data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])])
+    places = got["places"][0].as_py()
+    for own, packed in zip(shards, places):
+        assert (distinct[np.cumsum(text_scores._unpack_numbers(packed, "<i4")[0])] == own).all()
+    assert times.sum() == sum(map(len, shards))
+    assert sum(map(len, places)) < 0.5 * sum(map(len, shards))
+
+
 def test_text_scores_know_the_order_of_words_and_copies(spark):
     # Invented texts from a chain of words.  Text 0 has words in random order; the last two are its copy and its words shuffled.
     random = np.random.default_rng(8)
