@@ -78,6 +78,37 @@ def test_recommendations_shape(spark):
     assert all((g.score.diff().dropna() <= 1e-6).all() for _, g in ordered.groupby("customer_id"))
 
 
+def test_best_products_equal_brute_force_and_skip_short_factors(spark, monkeypatch):
+    from tillroll.models import recommend
+
+    # Invented factors; some products have the same ones, and most are too short to matter.
+    random = np.random.default_rng(4)
+    customers = random.normal(size=(300, 6)).astype("f4")
+    products = (random.normal(size=(900, 6)) * np.where(np.arange(900) % 9, 0.01, 1)[:, None]).astype("f4")
+    products[50:60] = products[0]
+    monkeypatch.setattr(recommend, "PRODUCTS_PER_BLOCK", 200)
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>").repartition(3)
+              for x in (customers, products)]
+    got = recommend.top_products(*frames, 10).toPandas().sort_values(["user", "rank"])
+    expected = -np.sort(-(customers @ products.T), axis=1)[:, :10]
+    assert np.allclose(got.score.to_numpy().reshape(300, 10), expected, atol=1e-5)
+    assert np.allclose(got.score, (customers[got.user] * products[got.item]).sum(axis=1), atol=1e-5)
+    assert not got.duplicated(["user", "item"]).any()
+    few = recommend.top_products(frames[0], frames[1].where("id < 4"), 10).toPandas()
+    assert len(few) == 1200 and few["rank"].max() == 4
+
+    class Counted(np.ndarray):
+        scored = 0
+
+        def __matmul__(self, other):
+            Counted.scored += len(self) * other.shape[1]
+            return np.asarray(self) @ np.asarray(other)
+
+    longest_first = products[np.argsort(-np.linalg.norm(products, axis=1))]
+    recommend.best_products(customers.view(Counted), longest_first, 10)
+    assert 0 < Counted.scored < 0.5 * len(customers) * len(products)
+
+
 def test_forecast_matches_brute_force_fit(spark):
     root = data_root("sf0.01")
     raw = RawTables(spark, root)
