@@ -235,6 +235,31 @@ def test_spelling_is_learned_from_every_byte_of_every_training_word(spark, monke
     assert np.allclose(fitted[0].learned(), expected.learned(), atol=1e-5)
 
 
+def test_spelling_weights_equal_plain_steps():
+    # Invented words.
+    encoded = [w.encode() for w in sorted({*_prose(4, 60).split()})]
+    sizes = np.array([*map(len, encoded)])
+    data, starts, tables = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum(sizes) - sizes, context_mixing.empty_tables()
+    context_mixing.count_bits(data, starts, sizes, np.ones(len(sizes)), tables)
+    got = context_mixing.Mixer(tables)
+    got.learn(data, starts, sizes, lanes=1)
+    chance = lambda x: 1 / (1 + math.exp(-x))
+    weights, levels = np.full((8, 10, 5), 0.15), np.tile(np.linspace(-8, 8, 33), (8, 5, 1))
+    for i in range(len(sizes)):
+        for _, place, slots, bit in context_mixing.Lanes(data, starts[i: i + 1], sizes[i: i + 1]).walk():
+            true = int(bit[0])
+            seen = [[float(table[2 * int(slot[0]) + b]) - (b == true) for b in (0, 1)] for table, slot in zip(tables, slots)]
+            grade = sum(sum(seen[-1]) > x for x in (0.5, 2.5, 20.5, 200.5))
+            x = np.array([math.log((ones + 0.02) / (zeros + 0.02)) for zeros, ones in seen])
+            x = np.concatenate([x, x * [sum(pair) / (sum(pair) + 4) for pair in seen]])
+            mixed = float(x @ weights[place, :, grade])
+            weights[place, :, grade] += 0.0025 * (true - chance(mixed)) * x
+            spot, share = divmod((min(max(mixed, -7.99), 7.99) + 8) * 2, 1)
+            own, shares = levels[place, grade, int(spot): int(spot) + 2], np.array([1 - share, share])
+            own += 0.005 * (true - chance(own @ shares)) * shares
+    assert np.allclose(got.learned(), np.concatenate([weights.reshape(-1), levels.reshape(-1)]), atol=1e-4)
+
+
 def test_word_places_of_every_shard_take_little_room():
     # Invented words; every shard has half of them.
     words = np.array(sorted({f"w{x}" for x in np.random.default_rng(2).integers(0, 10**9, 20_000)}))
