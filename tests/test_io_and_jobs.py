@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+import time
 from contextlib import nullcontext
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -16,10 +19,11 @@ from tillroll import runners
 from tillroll.operators.facts import fact_orders
 from tillroll.operators.inventory import SNAPSHOT_COLUMNS, latest_snapshots
 from tillroll.plans import incremental, jobs
+from tillroll.session import run_together
 from tillroll.sources.catalog import MissingTablesError, create_database, read_tables, write_managed_table
 from tillroll.sources.csv import read_csv_table, write_csv
 from tillroll.sources.parquet import read_parquet, write_parquet
-from tillroll.sources.schemas import RAW_TABLE_NAMES, RAW_TABLES
+from tillroll.sources.schemas import RAW_TABLE_NAMES, RAW_TABLES, raw_schema
 from tillroll.sources.tables import read_raw
 
 
@@ -269,6 +273,31 @@ def test_ingest_fails_naming_a_missing_file_before_writing(spark, tmp_path):
     assert not spark.catalog.tableExists(f"{db}.raw_stores")
 
 
+def test_raw_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    for t in RAW_TABLES:
+        write_csv(spark.createDataFrame([], raw_schema(t)), jobs.raw_csv_path(str(tmp_path), t))
+    # Each export waits until another one has begun.
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(jobs, "write_parquet", lambda *args: both.wait() is None or write_parquet(*args))
+    counts = jobs.ingest_raw_layer(spark, str(tmp_path), _db(spark, tmp_path, "together"), str(tmp_path / "ingested")).collect()
+    assert [(r.table_name, r.row_count) for r in counts] == [(RAW_TABLE_NAMES[t], 0) for t in RAW_TABLES]
+    assert sorted(os.listdir(tmp_path / "ingested")) == sorted(RAW_TABLE_NAMES[t] for t in RAW_TABLES)
+
+
+def test_no_job_starts_after_an_error(spark):
+    started = []
+
+    def job(name):
+        started.append(name)
+        if name == 0:
+            raise ValueError("stopped")
+        time.sleep(0.5)
+
+    with pytest.raises(ValueError, match="stopped"):
+        run_together(spark, {name: partial(job, name) for name in range(40)})
+    assert len(started) < 40
+
+
 def test_publish_replaces_earlier_kpi_folders(spark, tmp_path):
     root = data_root("sf0.001")
     csv_root = str(tmp_path / "raw_data")

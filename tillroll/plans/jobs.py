@@ -16,12 +16,14 @@ from the written data.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis, summaries
 from tillroll.plans.report import render_report, write_report
+from tillroll.session import run_together
 from tillroll.sources.catalog import qualified, read_tables, require_tables, row_counts, write_managed_table
 from tillroll.sources.csv import read_csv_table
 from tillroll.sources.parquet import kpi_path, read_parquet, write_parquet
@@ -51,6 +53,13 @@ def _store(df: DataFrame, name: str, database: str | None, parquet_root: str) ->
     return table
 
 
+def _store_all(
+    spark: SparkSession, tables: Mapping[str, DataFrame], database: str | None, parquet_root: str
+) -> dict[str, DataFrame]:
+    """Store several tables, none of which reads another, side by side."""
+    return run_together(spark, {name: partial(_store, df, name, database, parquet_root) for name, df in tables.items()})
+
+
 def ingest_raw_layer(
     spark: SparkSession, csv_root: str, database: str | None, parquet_root: str
 ) -> DataFrame:
@@ -60,8 +69,7 @@ def ingest_raw_layer(
     FileNotFoundError naming its path.  Returns (table_name, row_count).
     """
     scans = {t: read_csv_table(spark, raw_csv_path(csv_root, t), t) for t in RAW_TABLES}
-    written = {RAW_TABLE_NAMES[t]: _store(df, RAW_TABLE_NAMES[t], database, parquet_root) for t, df in scans.items()}
-    return row_counts(written)
+    return row_counts(_store_all(spark, {RAW_TABLE_NAMES[t]: df for t, df in scans.items()}, database, parquet_root))
 
 
 def build_star_schema(
@@ -75,8 +83,7 @@ def build_star_schema(
     """
     require_tables(spark, [RAW_TABLE_NAMES[t] for t in RAW_TABLES], raw_database)
     star = StarSchema(RawTables.from_catalog(spark, raw_database))
-    written = {name: _store(df, name, database, parquet_root) for name, df in star.tables().items()}
-    return row_counts(written)
+    return row_counts(_store_all(spark, star.tables(), database, parquet_root))
 
 
 def kpi_results(
@@ -113,16 +120,15 @@ def publish_kpis(spark: SparkSession, database: str | None, output_root: str) ->
     # each is computed once and kept while the KPIs are written.
     spending = kpis.customer_spending(star["fact_orders"]).persist()
     per_store = kpis.store_revenue(star["fact_orders"]).persist()
-    written = {}
     try:
-        for name, df in kpi_results(star, spending, per_store).items():
-            path = kpi_path(output_root, name)
-            write_parquet(df, path)
-            written[name] = read_parquet(spark, path)
+        results = kpi_results(star, spending, per_store)
+        run_together(spark, {
+            name: partial(write_parquet, df, kpi_path(output_root, name)) for name, df in results.items()
+        })
     finally:
         spending.unpersist()
         per_store.unpersist()
-    return row_counts(written, label="kpi_name")
+    return row_counts({name: read_parquet(spark, kpi_path(output_root, name)) for name in results}, label="kpi_name")
 
 
 def _asc(c: str):
